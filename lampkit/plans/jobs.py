@@ -12,12 +12,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lampkit.operators import energy, readings as rd
-from lampkit.sources.tables import read_table
+from lampkit.functions.columns import DARK_ABOVE, FAULT_ABOVE, ts_lit
+from lampkit.operators import alerts as alerts_ops
+from lampkit.operators import devices as devices_ops
+from lampkit.operators import energy, lamps, notifications, quality, report, traffic
+from lampkit.operators import readings as rd
+from lampkit.sources.tables import read_table, write_snapshot
 
 #: End of the reporting period of the stored tables; the default "now" of every report.
 REPORT_AS_OF = dt.datetime(2025, 5, 31)
+#: Time of the previous daily-energy run: readings stored since then are merged as late rows.
+DAILY_ENERGY_LAST_RUN = dt.datetime(2025, 5, 30)
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +53,283 @@ def energy_intervals(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 def energy_by_hour(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 7,
                    watts_per_light: float = energy.WATTS_PER_LIGHT) -> DataFrame:
     return energy.energy_by_hour(_readings(spark, tables_dir), as_of, days, watts_per_light)
+
+
+def location_energy_rollup(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                           days: float = 7, watts_per_light: float = energy.WATTS_PER_LIGHT,
+                           cost_per_kwh: float = energy.COST_PER_KWH) -> DataFrame:
+    return report.location_energy_rollup(_readings(spark, tables_dir), _table(spark, tables_dir, "devices"), as_of,
+                                         days, watts_per_light, cost_per_kwh)
+
+
+def daily_energy(spark: SparkSession, tables_dir: str, stored_before: dt.datetime | None = DAILY_ENERGY_LAST_RUN,
+                 watts_per_light: float = energy.WATTS_PER_LIGHT,
+                 cost_per_kwh: float = energy.COST_PER_KWH) -> DataFrame:
+    """Maintain the per-device daily energy table.
+
+    The table as it stood after the run at ``stored_before`` (readings stored before then) is
+    written first; readings stored since are then merged in, recomputing only the device-days
+    they touch. The merged table is written as a new version and returned.
+    """
+    readings = _readings(spark, tables_dir)
+    if stored_before is None:
+        full = energy.daily_energy(readings, watts_per_light, cost_per_kwh)
+        return spark.read.parquet(write_snapshot(full, spark, "daily_energy"))
+    cut = ts_lit(stored_before)
+    earlier = readings.where(F.col("created_at") < cut)
+    late = readings.where(~(F.col("created_at") < cut) | F.col("created_at").isNull())
+    stored = spark.read.parquet(write_snapshot(energy.daily_energy(earlier, watts_per_light, cost_per_kwh),
+                                               spark, "daily_energy"))
+    merged = energy.merge_daily_energy(stored, readings, late, watts_per_light, cost_per_kwh)
+    return spark.read.parquet(write_snapshot(merged, spark, "daily_energy"))
+
+
+# -- traffic and optimisation ------------------------------------------------------------------
+
+def traffic_by_hour(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                    days: float = 7) -> DataFrame:
+    return traffic.traffic_by_hour(_readings(spark, tables_dir), as_of, days)
+
+
+def traffic_by_weekday(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                       days: float = 7) -> DataFrame:
+    return traffic.traffic_by_weekday(_readings(spark, tables_dir), as_of, days)
+
+
+def traffic_summary(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                    days: float = 7) -> DataFrame:
+    return traffic.traffic_summary(_readings(spark, tables_dir), as_of, days)
+
+
+def low_traffic_hours(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 7,
+                      factor: float = traffic.LOW_TRAFFIC_FACTOR) -> DataFrame:
+    return traffic.low_traffic_hours(_readings(spark, tables_dir), as_of, days, factor)
+
+
+def energy_suggestions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                       days: float = 7) -> DataFrame:
+    return traffic.energy_suggestions(_readings(spark, tables_dir), as_of, days)
+
+
+def savings_estimate(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 7,
+                     watts_per_light: float = energy.WATTS_PER_LIGHT,
+                     cost_per_kwh: float = energy.COST_PER_KWH) -> DataFrame:
+    return traffic.savings_estimate(_readings(spark, tables_dir), as_of, days, watts_per_light, cost_per_kwh)
+
+
+def device_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                  days: float = 30) -> DataFrame:
+    """The full per-device report, written as a table and returned from it."""
+    out = report.device_report(_readings(spark, tables_dir), _table(spark, tables_dir, "alerts"),
+                               _table(spark, tables_dir, "devices"), as_of, days)
+    return spark.read.parquet(write_snapshot(out, spark, "device_report"))
+
+
+# -- readings -----------------------------------------------------------------------------------
+
+def filter_readings(spark: SparkSession, tables_dir: str, device_id: str | None = None,
+                    start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return rd.filter_readings(_readings(spark, tables_dir), device_id, start, end)
+
+
+def explode_lamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rd.explode_lamps(_readings(spark, tables_dir))
+
+
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rd.latest_readings(_readings(spark, tables_dir))
+
+
+def reading_history(spark: SparkSession, tables_dir: str, start: dt.datetime | None = None,
+                    end: dt.datetime | None = None, limit: int = 1000,
+                    as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    start = start if start is not None else as_of - dt.timedelta(hours=24)
+    return rd.reading_history(_readings(spark, tables_dir), start, end, limit)
+
+
+def chart_series(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, hours: float = 1,
+                 points: int = 100) -> DataFrame:
+    return rd.chart_series(_readings(spark, tables_dir), as_of, hours, points)
+
+
+def scoring_context(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, hours: float = 1,
+                    rows: int = 10) -> DataFrame:
+    return rd.scoring_context(_readings(spark, tables_dir), as_of, hours, rows)
+
+
+def reporting_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rd.reporting_devices(_readings(spark, tables_dir))
+
+
+def eligible_readings(spark: SparkSession, tables_dir: str, start: dt.datetime | None = None,
+                      end: dt.datetime | None = None, min_readings: int = 100,
+                      as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    start = start if start is not None else as_of - dt.timedelta(days=30)
+    end = end if end is not None else as_of
+    return rd.eligible_readings(_readings(spark, tables_dir), start, end, min_readings).select(
+        "id", "device_id", "timestamp")
+
+
+def widen_lamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _readings(spark, tables_dir).select(F.col("id").alias("reading_id"), *rd.widened_lamp_columns())
+
+
+def with_context(spark: SparkSession, tables_dir: str,
+                 since_created: dt.datetime = dt.datetime(2025, 5, 30)) -> DataFrame:
+    """Readings stored since the last scoring run (``since_created``) with their devices' history."""
+    return rd.with_context(_readings(spark, tables_dir), since_created)
+
+
+# -- lamp rules and data quality -------------------------------------------------------------------
+
+def scale_ldr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lamps.scale_ldr(_readings(spark, tables_dir))
+
+
+def expected_lamp_state(spark: SparkSession, tables_dir: str, dark_above: float = DARK_ABOVE) -> DataFrame:
+    return lamps.expected_lamp_state(_readings(spark, tables_dir), dark_above)
+
+
+def detect_lamp_faults(spark: SparkSession, tables_dir: str, fault_above: float = FAULT_ABOVE) -> DataFrame:
+    return lamps.detect_lamp_faults(_readings(spark, tables_dir), fault_above)
+
+
+def count_lamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lamps.count_lamps(_readings(spark, tables_dir))
+
+
+def daily_fleet_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_fleet_health(_readings(spark, tables_dir))
+
+
+def approx_reporting_devices_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_reporting_devices_by_day(_readings(spark, tables_dir))
+
+
+def ambient_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.ambient_quantiles_by_hour(_readings(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str, late_seconds: float = 300) -> DataFrame:
+    return quality.late_arrivals(_readings(spark, tables_dir), late_seconds)
+
+
+def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_messages(_readings(spark, tables_dir))
+
+
+def clock_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clock_anomalies(_readings(spark, tables_dir))
+
+
+def lamp_fault_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.lamp_fault_rate_by_location(_readings(spark, tables_dir), _table(spark, tables_dir, "devices"))
+
+
+# -- devices ------------------------------------------------------------------------------------------
+
+def register_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = devices_ops.register_devices(_table(spark, tables_dir, "devices"), _table(spark, tables_dir, "device_requests"))
+    return spark.read.parquet(write_snapshot(out, spark, "devices"))
+
+
+def update_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = devices_ops.update_devices(_table(spark, tables_dir, "devices"), _table(spark, tables_dir, "device_requests"))
+    return spark.read.parquet(write_snapshot(out, spark, "devices"))
+
+
+def apply_device_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = devices_ops.apply_device_requests(_table(spark, tables_dir, "devices"),
+                                            _table(spark, tables_dir, "device_requests"))
+    return spark.read.parquet(write_snapshot(out, spark, "devices"))
+
+
+def device_lookup(spark: SparkSession, tables_dir: str, device_id: str | None = None) -> DataFrame:
+    return devices_ops.device_lookup(_table(spark, tables_dir, "devices"), device_id)
+
+
+def fleet_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return devices_ops.fleet_snapshot(_table(spark, tables_dir, "devices"), _readings(spark, tables_dir))
+
+
+def classify_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return devices_ops.classify_devices(_table(spark, tables_dir, "devices"), _readings(spark, tables_dir))
+
+
+def fleet_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return devices_ops.fleet_bounds(_table(spark, tables_dir, "devices"))
+
+
+def device_statistics(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                      hours: float = 24) -> DataFrame:
+    return devices_ops.device_statistics(_table(spark, tables_dir, "devices"), _readings(spark, tables_dir), as_of,
+                                         hours)
+
+
+def stale_devices(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                  hours: float = 2) -> DataFrame:
+    return devices_ops.stale_devices(_table(spark, tables_dir, "devices"), _readings(spark, tables_dir), as_of, hours)
+
+
+# -- alerts -----------------------------------------------------------------------------------------
+
+def raise_fault_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New fault alerts from the readings; the alert table gains them as a new snapshot."""
+    stored = _table(spark, tables_dir, "alerts")
+    new = alerts_ops.raise_fault_alerts(_readings(spark, tables_dir), stored)
+    path = write_snapshot(new, spark, "new_alerts")
+    new = spark.read.parquet(path)
+    write_snapshot(stored.unionByName(alerts_ops.as_alert_rows(new)), spark, "alerts")
+    return new
+
+
+def resolve_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = alerts_ops.resolve_alerts(_table(spark, tables_dir, "alerts"), _table(spark, tables_dir, "alert_resolves"))
+    return spark.read.parquet(write_snapshot(out, spark, "alerts"))
+
+
+def list_alerts(spark: SparkSession, tables_dir: str, device_id: str | None = None, status: str | None = None,
+                limit: int = 100) -> DataFrame:
+    return alerts_ops.list_alerts(_table(spark, tables_dir, "alerts"), device_id, status, limit)
+
+
+def alert_lookup(spark: SparkSession, tables_dir: str, alert_id: int | None = None) -> DataFrame:
+    """One alert by id; without an id, the alert the dashboard shows first (newest open one)."""
+    alerts = _table(spark, tables_dir, "alerts")
+    if alert_id is None:
+        newest = alerts_ops.list_alerts(alerts, status="open", limit=1).select("id")
+        return alerts.join(newest, "id", "left_semi")
+    return alerts_ops.alert_lookup(alerts, alert_id)
+
+
+def failure_events(spark: SparkSession, tables_dir: str, device_id: str | None = None) -> DataFrame:
+    return alerts_ops.failure_events(_table(spark, tables_dir, "alerts"), device_id)
+
+
+def fault_uptime(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                 days: float = 30) -> DataFrame:
+    return alerts_ops.fault_uptime(_table(spark, tables_dir, "alerts"), _table(spark, tables_dir, "devices"), as_of,
+                                   days)
+
+
+def alert_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts_ops.alert_resolution_times(_table(spark, tables_dir, "alerts"))
+
+
+def fault_hotspots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 30,
+                   k: int = 20) -> DataFrame:
+    return alerts_ops.fault_hotspots(_table(spark, tables_dir, "alerts"), _table(spark, tables_dir, "devices"), as_of,
+                                     days, k)
+
+
+def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts_ops.alert_history(_readings(spark, tables_dir), _table(spark, tables_dir, "alert_resolves"),
+                                    _table(spark, tables_dir, "alerts"))
+
+
+def fault_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notifications.fault_notifications(_readings(spark, tables_dir))
+
+
+def notification_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notifications.notification_text(notifications.fault_notifications(_readings(spark, tables_dir)))
