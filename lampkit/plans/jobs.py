@@ -19,6 +19,8 @@ from lampkit.operators import alerts as alerts_ops
 from lampkit.operators import devices as devices_ops
 from lampkit.operators import energy, lamps, notifications, quality, report, traffic
 from lampkit.operators import readings as rd
+from lampkit.session import new_version_path
+from lampkit.sources import telemetry
 from lampkit.sources.tables import read_table, write_snapshot
 
 #: End of the reporting period of the stored tables; the default "now" of every report.
@@ -333,3 +335,27 @@ def fault_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notification_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notifications.notification_text(notifications.fault_notifications(_readings(spark, tables_dir)))
+
+
+# -- telemetry ingest ---------------------------------------------------------------------------------
+
+def ingest_telemetry(spark: SparkSession, tables_dir: str, store: str | None = None,
+                     batch_id: str = "raw_messages") -> DataFrame:
+    """Ingest the landed raw messages as one batch into ``store`` (a new one by default).
+
+    Rejected lines are quarantined, unseen controllers registered in a new registry snapshot
+    and accepted messages appended as readings; rerunning the batch adds nothing twice.
+    """
+    store = store or new_version_path(spark, "telemetry_store")
+    result = telemetry.ingest_batch(spark, _table(spark, tables_dir, "raw_messages"), _table(spark, tables_dir, "devices"),
+                                    store, batch_id, new_version_path(spark, "devices"))
+    return result.readings
+
+
+def telemetry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines ingest refuses, with the reason."""
+    return telemetry.rejects(telemetry.parse_messages(_table(spark, tables_dir, "raw_messages")))
+
+
+def uptime_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.uptime_clock(_table(spark, tables_dir, "raw_messages"))
