@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from lampkit.functions.columns import DARK_ABOVE, FAULT_ABOVE, ts_lit
 from lampkit.operators import alerts as alerts_ops
 from lampkit.operators import devices as devices_ops
-from lampkit.operators import energy, lamps, notifications, quality, report, traffic
+from lampkit.operators import energy, features, lamps, notifications, quality, report, traffic
 from lampkit.operators import readings as rd
 from lampkit.session import new_version_path
-from lampkit.sources import telemetry
+from lampkit.models import split
+from lampkit.sources import telemetry, training_csv
 from lampkit.sources.tables import read_table, write_snapshot
 
 #: End of the reporting period of the stored tables; the default "now" of every report.
@@ -359,3 +360,83 @@ def telemetry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uptime_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.uptime_clock(_table(spark, tables_dir, "raw_messages"))
+
+
+# -- features and training data --------------------------------------------------------------------------
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _readings(spark, tables_dir).select(F.col("id").alias("reading_id"), *features.calendar_columns())
+
+
+def ambient_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _readings(spark, tables_dir).select(F.col("id").alias("reading_id"), *features.ambient_columns())
+
+
+def time_since_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.time_since_start(_readings(spark, tables_dir))
+
+
+def rolling_stats(spark: SparkSession, tables_dir: str, window_size: int = features.WINDOW_SIZE) -> DataFrame:
+    return features.sequence_features(_readings(spark, tables_dir), "rolling", window_size=window_size)
+
+
+def change_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.sequence_features(_readings(spark, tables_dir), "change")
+
+
+def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.sequence_features(_readings(spark, tables_dir), "lag")
+
+
+def lamp_ldr_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide = _readings(spark, tables_dir).select("id", *rd.widened_lamp_columns())
+    return wide.select(F.col("id").alias("reading_id"), *features.lamp_ldr_columns())
+
+
+def lamp_rate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide = _readings(spark, tables_dir).select("id", *rd.widened_lamp_columns())
+    return wide.select(F.col("id").alias("reading_id"), *features.lamp_rate_columns())
+
+
+def label_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.label_failures(_readings(spark, tables_dir)).select(F.col("id").alias("reading_id"),
+                                                                         "target_failure")
+
+
+def label_anomalies(spark: SparkSession, tables_dir: str, k: float = features.ANOMALY_K) -> DataFrame:
+    return features.label_anomalies(_readings(spark, tables_dir), k).select(F.col("id").alias("reading_id"),
+                                                                             "target_anomaly")
+
+
+def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every per-reading feature with the failure label, warm-up rows included."""
+    return features.build_features(_readings(spark, tables_dir), target="failure").drop("lights")
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_matrix(_readings(spark, tables_dir)).select("reading_id", "device_id", "features")
+
+
+def collect_training_dataset(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                             days: float = 30, min_readings: int = 100, device_id: str | None = None,
+                             path: str | None = None) -> DataFrame:
+    """Collect the training set, write it as CSV and return it as read back from the file."""
+    data = training_csv.training_dataset(_readings(spark, tables_dir), as_of, days, min_readings, device_id)
+    target = path or new_version_path(spark, "training_csv")
+    if not training_csv.export_training_csv(data, target):
+        return spark.createDataFrame([], training_csv.training_schema())
+    return training_csv.read_training_csv(spark, target)
+
+
+def dataset_summary(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 30,
+                    min_readings: int = 100) -> DataFrame:
+    data = training_csv.training_dataset(_readings(spark, tables_dir), as_of, days, min_readings)
+    return training_csv.dataset_summary(data)
+
+
+def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    labelled = features.past_warm_up(features.build_features(_readings(spark, tables_dir), target="failure"))
+    out = split.stratified_split(labelled.select(F.col("id").alias("reading_id"),
+                                                 F.col("target_failure").alias("label")),
+                                 "label", "reading_id", test_size, seed)
+    return out.select("reading_id", F.col("label").cast("int").alias("label"), "split")
