@@ -13,14 +13,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from lampkit import schemas
 from lampkit.functions.columns import DARK_ABOVE, FAULT_ABOVE, ts_lit
 from lampkit.operators import alerts as alerts_ops
 from lampkit.operators import devices as devices_ops
 from lampkit.operators import energy, features, lamps, notifications, quality, report, traffic
+from lampkit.operators import predictions as predictions_ops
 from lampkit.operators import readings as rd
 from lampkit.session import new_version_path
-from lampkit.models import split
+from lampkit.models import failure, isolation_forest, scoring, split
 from lampkit.sources import telemetry, training_csv
 from lampkit.sources.tables import read_table, write_snapshot
 
@@ -440,3 +443,137 @@ def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
                                                  F.col("target_failure").alias("label")),
                                  "label", "reading_id", test_size, seed)
     return out.select("reading_id", F.col("label").cast("int").alias("label"), "split")
+
+
+# -- models and predictions ----------------------------------------------------------------------------------
+
+def _training_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime, days: float,
+                       min_readings: int, csv_path: str | None = None) -> DataFrame:
+    """Feature rows of the training set (eligible devices, past warm-up) with their failure label.
+
+    With ``csv_path`` the set is read from a training CSV written by the collection job.
+    """
+    if csv_path:
+        base = training_csv.read_training_csv(spark, csv_path).withColumn(
+            "lights", F.from_json("lights_data", schemas.LAMPS)).drop("lights_data")
+    else:
+        base = features.training_rows(_readings(spark, tables_dir), as_of, days, min_readings)
+    return features.feature_matrix(base, target="failure")
+
+
+def _fit_failure(spark: SparkSession, rows: DataFrame, test_size: float, seed: int):
+    rows = rows.persist()
+    parts = split.stratified_split(rows, "target_failure", "reading_id", test_size, seed).persist()
+    model = failure.train(parts.where(F.col("split") == "train"), features.FEATURE_COLUMNS,
+                          label="target_failure", seed=seed)
+    path = new_version_path(spark, "models/failure")
+    model.save(spark, path)
+    metrics = failure.evaluate(parts.where(F.col("split") == "test"), failure.FailureModel.load(spark, path),
+                               label="target_failure")
+    counts = {r["split"]: r["count"] for r in parts.groupBy("split").count().collect()}
+    parts.unpersist()
+    rows.unpersist()
+    return path, metrics, counts
+
+
+def train_failure_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 30,
+                        min_readings: int = 100, test_size: float = 0.2, seed: int = 42,
+                        csv_path: str | None = None) -> DataFrame:
+    """Train, store and evaluate the failure classifier; one row of sizes and test metrics."""
+    rows = _training_features(spark, tables_dir, as_of, days, min_readings, csv_path)
+    _, metrics, counts = _fit_failure(spark, rows, test_size, seed)
+    out = [(len(features.FEATURE_COLUMNS), int(counts.get("train", 0)), int(counts.get("test", 0)),
+            float(metrics["accuracy"]), float(metrics["precision_1"]), float(metrics["recall_1"]),
+            float(metrics["f1_1"]))]
+    return spark.createDataFrame(out, "n_features int, train_rows bigint, test_rows bigint, accuracy double, "
+                                      "precision_1 double, recall_1 double, f1_1 double")
+
+
+def _fit_anomaly(spark: SparkSession, rows: DataFrame, seed: int):
+    model, scored = isolation_forest.fit(rows, feature_names=features.FEATURE_COLUMNS, seed=seed)
+    path = new_version_path(spark, "models/anomaly")
+    model.save(spark, path)
+    return path, scored
+
+
+def train_anomaly_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 30,
+                        min_readings: int = 100, seed: int = 42) -> DataFrame:
+    """Fit and store the isolation forest on all training feature rows; their scores and flags."""
+    rows = _training_features(spark, tables_dir, as_of, days, min_readings).select("reading_id", "features")
+    _, scored = _fit_anomaly(spark, rows, seed)
+    return scored.select("reading_id", "anomaly_score", "is_anomaly")
+
+
+def _scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_matrix(_readings(spark, tables_dir))
+
+
+def predict_failure(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every reading past its device's warm-up with the stored failure classifier
+    (trained and stored first when no model path is given)."""
+    if model_path is None:
+        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100)
+        model_path, _, _ = _fit_failure(spark, rows, 0.2, 42)
+    model = failure.FailureModel.load(spark, model_path)
+    return failure.predict(_scoring_rows(spark, tables_dir), model).select(
+        "reading_id", "prediction", "probability", "failure_probability")
+
+
+def detect_anomalies(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every reading past its device's warm-up with the stored isolation forest
+    (fitted and stored first when no model path is given)."""
+    if model_path is None:
+        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).select("reading_id", "features")
+        model_path, _ = _fit_anomaly(spark, rows, 42)
+    model = isolation_forest.IsolationForestModel.load(spark, model_path)
+    return isolation_forest.detect(_scoring_rows(spark, tables_dir), model).select(
+        "reading_id", "anomaly_score", "is_anomaly")
+
+
+def _load_or_none(loader, spark: SparkSession, path: str | None):
+    if not path:
+        return None
+    try:
+        return loader(spark, path)
+    except Exception:  # a missing or unreadable model disables only its own predictions
+        return None
+
+
+def score_readings(spark: SparkSession, tables_dir: str, failure_model_path: str | None = None,
+                   anomaly_model_path: str | None = None, store: str | None = None,
+                   train_missing: bool = True) -> DataFrame:
+    """Score stored readings with both stored models and append the prediction rows to ``store``.
+
+    Rows already in the store (same reading and type) are not appended again. When no model
+    paths are given the models are trained and stored first.
+    """
+    if train_missing and failure_model_path is None and anomaly_model_path is None:
+        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).persist()
+        failure_model_path, _, _ = _fit_failure(spark, rows, 0.2, 42)
+        anomaly_model_path, _ = _fit_anomaly(spark, rows.select("reading_id", "features"), 42)
+        rows.unpersist()
+    fm = _load_or_none(failure.FailureModel.load, spark, failure_model_path)
+    am = _load_or_none(isolation_forest.IsolationForestModel.load, spark, anomaly_model_path)
+    new = scoring.score_rows(_scoring_rows(spark, tables_dir), fm, am)
+    store = store or new_version_path(spark, "predictions")
+    try:
+        existing = spark.read.parquet(store).select("reading_id", "prediction_type")
+        new = new.join(existing, ["reading_id", "prediction_type"], "left_anti")
+    except AnalysisException:
+        pass
+    new.write.mode("append").parquet(store)
+    return spark.read.parquet(store)
+
+
+def list_predictions(spark: SparkSession, tables_dir: str, prediction_type: str | None = None,
+                     limit: int = 100) -> DataFrame:
+    return predictions_ops.list_predictions(_table(spark, tables_dir, "predictions"), prediction_type, limit)
+
+
+def latest_predictions(spark: SparkSession, tables_dir: str, prediction_type: str | None = None) -> DataFrame:
+    return predictions_ops.latest_predictions(_table(spark, tables_dir, "predictions"), prediction_type)
+
+
+def failure_prediction_hits(spark: SparkSession, tables_dir: str, horizon_hours: float = 24) -> DataFrame:
+    return predictions_ops.failure_prediction_hits(_table(spark, tables_dir, "predictions"),
+                                                   _table(spark, tables_dir, "alerts"), horizon_hours)
