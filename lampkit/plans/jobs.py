@@ -26,6 +26,12 @@ from lampkit.session import new_version_path
 from lampkit.models import failure, isolation_forest, scoring, split
 from lampkit.sources import telemetry, training_csv
 from lampkit.sources.tables import read_table, write_snapshot
+from lampkit.streaming import alerts as stream_alerts
+from lampkit.streaming import fleet_view as stream_fleet_view
+from lampkit.streaming import ingest as stream_ingest
+from lampkit.streaming import notifications as stream_notifications
+from lampkit.streaming import scoring as stream_scoring
+from lampkit.streaming.common import table_source
 
 #: End of the reporting period of the stored tables; the default "now" of every report.
 REPORT_AS_OF = dt.datetime(2025, 5, 31)
@@ -577,3 +583,61 @@ def latest_predictions(spark: SparkSession, tables_dir: str, prediction_type: st
 def failure_prediction_hits(spark: SparkSession, tables_dir: str, horizon_hours: float = 24) -> DataFrame:
     return predictions_ops.failure_prediction_hits(_table(spark, tables_dir, "predictions"),
                                                    _table(spark, tables_dir, "alerts"), horizon_hours)
+
+
+# -- streams ------------------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_version_path(spark, f"streams/{name}")
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def ingest_telemetry_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                            checkpoints: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuously ingest the landed raw messages (run here until caught up)."""
+    out, ck = _stream_dirs(spark, "ingest")
+    paths = stream_ingest.IngestPaths(store or out, checkpoints or ck)
+    stored = stream_ingest.ingest_stream(spark, table_source(tables_dir, "raw_messages"),
+                                         _table(spark, tables_dir, "devices"), paths, max_files_per_trigger)
+    return stored.select(*telemetry.READING_COLUMNS)
+
+
+def alert_stream(spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep one open fault alert per lamp over streams of readings and resolve requests."""
+    default_out, default_ck = _stream_dirs(spark, "alerts")
+    return stream_alerts.run_alert_stream(
+        spark, table_source(tables_dir, "readings"), table_source(tables_dir, "alert_resolves"),
+        _table(spark, tables_dir, "alerts"), out or default_out, checkpoint or default_ck, max_files_per_trigger)
+
+
+def notification_stream(spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Emit each fault notice once from the stream of readings."""
+    default_out, default_ck = _stream_dirs(spark, "notifications")
+    return stream_notifications.run_notification_stream(
+        spark, table_source(tables_dir, "readings"), out or default_out, checkpoint or default_ck, max_files_per_trigger)
+
+
+def live_fleet_view(spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each controller's newest reading current from the stream of readings."""
+    default_out, default_ck = _stream_dirs(spark, "fleet_view")
+    return stream_fleet_view.run_fleet_view(spark, table_source(tables_dir, "readings"), out or default_out,
+                                            checkpoint or default_ck, max_files_per_trigger)
+
+
+def scoring_stream(spark: SparkSession, tables_dir: str, failure_model_path: str | None = None,
+                   anomaly_model_path: str | None = None, out: str | None = None, checkpoint: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score newly stored readings with both models as they arrive (models trained first if
+    no paths are given)."""
+    if failure_model_path is None and anomaly_model_path is None:
+        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).persist()
+        failure_model_path, _, _ = _fit_failure(spark, rows, 0.2, 42)
+        anomaly_model_path, _ = _fit_anomaly(spark, rows.select("reading_id", "features"), 42)
+        rows.unpersist()
+    default_out, default_ck = _stream_dirs(spark, "scoring")
+    return stream_scoring.run_scoring_stream(
+        spark, table_source(tables_dir, "readings"), _readings(spark, tables_dir), out or default_out,
+        checkpoint or default_ck, failure_model_path, anomaly_model_path, max_files_per_trigger)
