@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampkit.functions.columns import LAMPS_PER_DEVICE, hour, hours_between, weekday
-from lampkit.operators.readings import eligible_readings, widened_lamp_columns, widened_lamp_names
+from lampkit.operators.readings import eligible_readings, widen_lamps, widened_lamp_names
 from lampkit.operators.sequence import DeviceSequence
 
 SIGNALS = ("ambient_light", "active_lights_count", "faulty_lights_count")
@@ -42,15 +42,18 @@ def ambient_columns() -> list[Column]:
 
 def lamp_ldr_columns(n: int = LAMPS_PER_DEVICE) -> list[Column]:
     """Mean, sample deviation, min and max of the widened lamp LDR values, skipping nulls."""
-    vals = F.array_compact(F.array(*[F.col(f"light_{i}_ldr") for i in range(1, n + 1)]))
-    cnt = F.size(vals)
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
+    xs = [F.col(f"light_{i}_ldr") for i in range(1, n + 1)]
+    cnt = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in xs[1:]), F.when(xs[0].isNotNull(), 1).otherwise(0))
+    total = F.lit(0.0)
+    for x in xs:
+        total = total + F.coalesce(x, F.lit(0.0))
     mean = F.when(cnt > 0, total / cnt)
-    sq = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    sq = F.lit(0.0)
+    for x in xs:
+        sq = sq + F.coalesce((x - mean) * (x - mean), F.lit(0.0))
     std = F.when(cnt > 1, F.sqrt(sq / (cnt - 1)))
     return [mean.alias("mean_light_ldr"), std.alias("std_light_ldr"),
-            F.when(cnt > 0, F.array_min(vals)).alias("min_light_ldr"),
-            F.when(cnt > 0, F.array_max(vals)).alias("max_light_ldr")]
+            F.least(*xs).alias("min_light_ldr"), F.greatest(*xs).alias("max_light_ldr")]
 
 
 def lamp_rate_columns(n: int = LAMPS_PER_DEVICE) -> list[Column]:
@@ -120,14 +123,14 @@ def build_features(readings: DataFrame, window_size: int = WINDOW_SIZE, target:
                    segment_rows: int | None = None) -> DataFrame:
     """All per-reading features, plus ``position`` (1-based within the device) and an optional
     label (``"failure"`` or ``"anomaly"``). Warm-up rows are kept; see :func:`past_warm_up`."""
-    base = readings.select("*", *widened_lamp_columns())
-    base = base.withColumn("_one", F.lit(1))
+    base = readings.withColumn("_one", F.lit(1))
     before = max(window_size - 1, max(LAGS))
     after = max(FAILURE_LEADS) if target == "failure" else 0
-    seq = DeviceSequence(base, before=before, after=after, carry=["_one"], segment_rows=segment_rows)
+    seq = DeviceSequence(base, before=before, after=after, carry=["_one"], minimum=["timestamp"],
+                         segment_rows=segment_rows)
 
     def windows(w):
-        cols = {"position": seq.running_sum("_one").cast("int")}
+        cols = {"position": seq.running_sum("_one").cast("int"), "_start": seq.device_min("timestamp")}
         cols.update(rolling_columns(w, window_size))
         cols.update(change_columns(w))
         cols.update(lag_columns(w))
@@ -135,8 +138,9 @@ def build_features(readings: DataFrame, window_size: int = WINDOW_SIZE, target:
             cols["target_failure"] = failure_label(w)
         return cols
 
+    # Row-local columns are added after the window so the shuffle carries only the readings.
     seqd = seq.apply(windows).drop("_one")
-    out = (seqd.join(device_start(readings), "device_id", "left")
+    out = (widen_lamps(seqd)
            .select("*", *calendar_columns(), *ambient_columns(), *lamp_ldr_columns(), *lamp_rate_columns(),
                    hours_between("_start", "timestamp").alias("time_since_start"))
            .drop("_start"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampkit.functions.columns import LAMPS_PER_DEVICE, hour, ts_lit, weekday
+from lampkit.schemas import LAMP
 
 READING_COLUMNS = ["id", "device_id", "timestamp", "ambient_light", "ambient_light_raw", "gps_latitude",
                    "gps_longitude", "gps_valid", "lights", "is_dark", "active_lights_count",
@@ -126,39 +127,36 @@ def eligible_readings(readings: DataFrame, start: dt.datetime, end: dt.datetime,
     return ranged.join(eligible, "device_id", "left_semi")
 
 
-def _lamp_by_id(i: int) -> Column:
-    # The last entry whose id is i, in list order; null when none.
-    return F.try_element_at(F.filter("lights", lambda lamp: lamp["id"] == F.lit(i)), F.lit(-1))
+def _lamps_by_id(n: int) -> Column:
+    """One pass over the lamp list: a struct ``l1..ln`` holding, for each lamp id, its last entry."""
+    init = F.struct(*[F.lit(None).cast(LAMP).alias(f"l{i}") for i in range(1, n + 1)])
+    return F.aggregate("lights", init, lambda acc, lamp: F.struct(
+        *[F.when(lamp["id"] == F.lit(i), lamp).otherwise(acc[f"l{i}"]).alias(f"l{i}") for i in range(1, n + 1)]))
 
 
 def _flag(value: Column, present: Column) -> Column:
     return F.when(~present, F.lit(None).cast("int")).when(value, 1).otherwise(0)
 
 
-def widened_lamp_columns(n: int = LAMPS_PER_DEVICE) -> list[Column]:
-    """``light_{i}_{ldr,ldr_raw,ir,state,fault}`` for lamp ids 1..n, looked up by id.
-
-    Ids outside 1..n are ignored; a repeated id takes its last entry; an absent lamp gives
-    nulls; a present lamp's null flag counts as 0.
-    """
-    out: list[Column] = []
-    for i in range(1, n + 1):
-        lamp = _lamp_by_id(i)
-        present = lamp.isNotNull()
-        out += [lamp["ldr_value"].alias(f"light_{i}_ldr"), lamp["ldr_raw"].alias(f"light_{i}_ldr_raw"),
-                _flag(lamp["ir_sensor"], present).alias(f"light_{i}_ir"),
-                _flag(lamp["light_state"], present).alias(f"light_{i}_state"),
-                _flag(lamp["fault_detected"], present).alias(f"light_{i}_fault")]
-    return out
-
-
 def widened_lamp_names(n: int = LAMPS_PER_DEVICE) -> list[str]:
     return [f"light_{i}_{part}" for i in range(1, n + 1) for part in ("ldr", "ldr_raw", "ir", "state", "fault")]
 
 
 def widen_lamps(readings: DataFrame, n: int = LAMPS_PER_DEVICE) -> DataFrame:
-    """Adds the widened lamp columns to each reading; a row-local projection, no shuffle."""
-    return readings.select("*", *widened_lamp_columns(n))
+    """Adds ``light_{i}_{ldr,ldr_raw,ir,state,fault}`` for lamp ids 1..n, looked up by id.
+
+    Ids outside 1..n are ignored; a repeated id takes its last entry; an absent lamp gives
+    nulls; a present lamp's null flag counts as 0. A row-local projection, no shuffle.
+    """
+    cols: list[Column] = []
+    for i in range(1, n + 1):
+        lamp = F.col("_lamps")[f"l{i}"]
+        present = lamp.isNotNull()
+        cols += [lamp["ldr_value"].alias(f"light_{i}_ldr"), lamp["ldr_raw"].alias(f"light_{i}_ldr_raw"),
+                 _flag(lamp["ir_sensor"], present).alias(f"light_{i}_ir"),
+                 _flag(lamp["light_state"], present).alias(f"light_{i}_state"),
+                 _flag(lamp["fault_detected"], present).alias(f"light_{i}_fault")]
+    return readings.withColumn("_lamps", _lamps_by_id(n)).select("*", *cols).drop("_lamps")
 
 
 def with_context(readings: DataFrame, since_created: dt.datetime) -> DataFrame:

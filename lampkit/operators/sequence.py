@@ -8,18 +8,18 @@ would serialise the whole job.
 
 :class:`DeviceSequence` keeps the exact row-offset semantics while splitting such a device:
 
-1. A cheap mergeable aggregate counts each device's rows and estimates the 1st and 99th
-   percentile of its timestamps.
-2. Devices with more than ``rows_per_segment`` rows are cut into time segments whose width
-   is chosen so that a segment holds about ``rows_per_segment`` rows. Other devices keep a
-   single segment. The hot-device table is bounded by ``total_rows / rows_per_segment``,
-   which is what makes its broadcast safe.
+1. One cheap aggregate (device id and a count; partial aggregation before the shuffle) finds
+   the devices with more than ``rows_per_segment`` rows. There are at most
+   ``total_rows / rows_per_segment`` of them, so the list is small by construction; it is
+   the only thing brought to the driver. Without such devices the plan is a plain window.
+2. Hot devices are cut into time segments whose width is chosen from their timestamp
+   percentiles so that a segment holds about ``rows_per_segment`` rows.
 3. Each segment receives a *halo*: the last ``before`` rows of each of the ``before``
    preceding non-empty segments (and the first ``after`` rows of the following ones), which
    always contains the rows immediately around the segment. Those rows are found with a
-   per-segment ``row_number() <= k`` filter, which Spark plans as a partial group limit
-   before the shuffle.
-4. Running sums get one *carry* row per segment holding the total of all earlier segments.
+   per-segment ``row_number() <= k`` filter, planned as a group limit before the shuffle.
+4. Running sums get one *carry* row per segment holding the total of all earlier segments,
+   and per-device minimums are joined from a per-device aggregate.
 
 Window expressions are then evaluated over ``partitionBy(device, segment)`` and the halo and
 carry rows are dropped. The result equals the plain per-device window for any segmentation,
@@ -57,11 +57,12 @@ class DeviceSequence:
 
     ``before`` and ``after`` are the largest row offsets the caller's expressions look back
     and ahead (a frame ``rowsBetween(-9, 0)`` needs ``before=9``; ``lead(n)`` needs
-    ``after=n``). ``carry`` names numeric columns whose running sums the caller needs.
+    ``after=n``). ``carry`` names numeric columns whose running sums the caller needs and
+    ``minimum`` columns whose per-device minimum it needs.
     """
 
     def __init__(self, df: DataFrame, key: str = "device_id", order: Sequence[str] = ("timestamp", "id"),
-                 before: int = 0, after: int = 0, carry: Iterable[str] = (),
+                 before: int = 0, after: int = 0, carry: Iterable[str] = (), minimum: Iterable[str] = (),
                  segment_rows: int | None = None):
         self.df = df
         self.key = key
@@ -69,25 +70,39 @@ class DeviceSequence:
         self.before = int(before)
         self.after = int(after)
         self.carry = list(carry)
+        self.minimum = list(minimum)
         self.limit = rows_per_segment(df, segment_rows)
         self.window: WindowSpec = Window.partitionBy(key, SEG).orderBy(*[F.col(c).asc_nulls_first() for c in self.order])
-
-    # -- building the segmented input ------------------------------------------------------
-
-    def _hot_devices(self) -> DataFrame:
+        self.hot = self._hot_devices()
+
+    # -- finding and splitting hot devices ----------------------------------------------------
+
+    def _key_type(self) -> str:
+        return self.df.schema[self.key].dataType.simpleString()
+
+    def _hot_devices(self) -> DataFrame | None:
+        """``(key, _width)`` for devices above the limit, or None when there are none."""
+        counts = self.df.groupBy(self.key).agg(F.count(F.lit(1)).alias("_n"))
+        # At most total_rows / limit rows, so collecting the list is bounded.
+        hot = counts.where(F.col("_n") > self.limit).collect()
+        if not hot:
+            return None
+        spark = self.df.sparkSession
+        hot_df = spark.createDataFrame([(r[self.key], r["_n"]) for r in hot], f"{self.key} {self._key_type()}, _n long")
         secs = epoch_seconds(self.order[0])
-        stats = (self.df.groupBy(self.key)
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.percentile_approx(secs, F.array(F.lit(0.01), F.lit(0.99)), 1000).alias("_q")))
+        stats = (self.df.join(F.broadcast(hot_df.select(self.key)), self.key, "left_semi")
+                 .groupBy(self.key)
+                 .agg(F.percentile_approx(secs, F.array(F.lit(0.01), F.lit(0.99)), 1000).alias("_q"))
+                 .join(hot_df, self.key))
         span = (F.col("_q")[1] - F.col("_q")[0]).cast("double")
         width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(self.limit)) / F.col("_n")))
-        # At most total_rows / limit rows: a bounded table, safe to broadcast.
-        return stats.where(F.col("_n") > self.limit).select(self.key, width.cast("long").alias("_width"))
+        rows = stats.select(self.key, width.cast("long").alias("_width")).collect()
+        return spark.createDataFrame([(r[self.key], r["_width"]) for r in rows],
+                                     f"{self.key} {self._key_type()}, _width long")
 
     def _segmented(self) -> DataFrame:
-        hot = F.broadcast(self._hot_devices())
         secs = epoch_seconds(self.order[0])
-        return (self.df.join(hot, self.key, "left")
+        return (self.df.join(F.broadcast(self.hot), self.key, "left")
                 .withColumn(SEG, F.when(F.col("_width").isNull(), F.lit(0).cast("long"))
                             .otherwise(F.floor(secs / F.col("_width")).cast("long")))
                 .withColumn("_hot", F.col("_width").isNotNull())
@@ -95,9 +110,13 @@ class DeviceSequence:
 
     def framed(self) -> DataFrame:
         """Own rows plus halo and carry rows, each tagged with :data:`SEG` and :data:`KIND`."""
+        if self.hot is None:
+            return self.df.withColumn(SEG, F.lit(0).cast("long")).withColumn(KIND, F.lit(_OWN))
         seg = self._segmented()
-        own = seg.withColumn(KIND, F.lit(_OWN))
-        parts = [own]
+        if self.minimum:
+            mins = self.df.groupBy(self.key).agg(*[F.min(c).alias(f"_min_{i}") for i, c in enumerate(self.minimum)])
+            seg = seg.join(mins, self.key, "left")
+        parts = [seg.withColumn(KIND, F.lit(_OWN))]
         if self.before or self.after or self.carry:
             hot_rows = seg.where(F.col("_hot"))
             segments = hot_rows.groupBy(self.key, SEG).agg(
@@ -141,24 +160,31 @@ class DeviceSequence:
         """Sum of ``column`` over the device's rows up to and including the current one."""
         if column not in self.carry:
             raise ValueError(f"declare {column!r} in carry= to take its running sum")
+        frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if self.hot is None:
+            return F.sum(F.coalesce(F.col(column), F.lit(0))).over(frame)
         carried = F.col(f"_carry_{self.carry.index(column)}")
         value = (F.when(F.col(KIND) == _CARRY, carried)
                  .when(F.col(KIND) == _HALO, F.lit(0))
                  .otherwise(F.coalesce(F.col(column), F.lit(0))))
-        return F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.sum(value).over(frame)
 
-    def is_own(self) -> Column:
-        return F.col(KIND) == _OWN
+    def device_min(self, column: str) -> Column:
+        """The device's minimum of ``column`` over all its rows."""
+        if column not in self.minimum:
+            raise ValueError(f"declare {column!r} in minimum= to take its device minimum")
+        if self.hot is None:
+            return F.min(column).over(Window.partitionBy(self.key, SEG))
+        return F.col(f"_min_{self.minimum.index(column)}")
 
     def apply(self, columns: Callable[[WindowSpec], dict[str, Column]] | dict[str, Column]) -> DataFrame:
         """Add window columns, computed over the segmented input, to the original rows."""
         framed = self.framed()
         exprs = columns(self.window) if callable(columns) else columns
-        out = framed
-        for name, expr in exprs.items():
-            out = out.withColumn(name, expr)
+        out = framed.select("*", *[expr.alias(name) for name, expr in exprs.items()])
         out = out.where(F.col(KIND) == _OWN).drop(SEG, KIND)
-        return out.drop(*[f"_carry_{i}" for i in range(len(self.carry))])
+        helpers = [f"_carry_{i}" for i in range(len(self.carry))] + [f"_min_{i}" for i in range(len(self.minimum))]
+        return out.drop(*[h for h in helpers if h in out.columns])
 
 
 def plain_window(key: str = "device_id", order: Sequence[str] = ("timestamp", "id")) -> WindowSpec:

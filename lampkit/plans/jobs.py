@@ -183,7 +183,8 @@ def eligible_readings(spark: SparkSession, tables_dir: str, start: dt.datetime |
 
 
 def widen_lamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _readings(spark, tables_dir).select(F.col("id").alias("reading_id"), *rd.widened_lamp_columns())
+    wide = rd.widen_lamps(_readings(spark, tables_dir).select("id", "lights"))
+    return wide.select(F.col("id").alias("reading_id"), *rd.widened_lamp_names())
 
 
 def with_context(spark: SparkSession, tables_dir: str,
@@ -398,12 +399,12 @@ def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lamp_ldr_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = _readings(spark, tables_dir).select("id", *rd.widened_lamp_columns())
+    wide = rd.widen_lamps(_readings(spark, tables_dir).select("id", "lights"))
     return wide.select(F.col("id").alias("reading_id"), *features.lamp_ldr_columns())
 
 
 def lamp_rate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = _readings(spark, tables_dir).select("id", *rd.widened_lamp_columns())
+    wide = rd.widen_lamps(_readings(spark, tables_dir).select("id", "lights"))
     return wide.select(F.col("id").alias("reading_id"), *features.lamp_rate_columns())
 
 
