@@ -44,7 +44,11 @@ def fault_notifications(readings: DataFrame, dark_above: float = DARK_ABOVE, fau
 
 
 def notification_text(notices: DataFrame) -> DataFrame:
-    """The text message of each notice: lamp number and a map link at six decimals."""
+    """The text message of each notice: lamp number and a map link at six decimals.
+
+    A notice without both coordinates has no message (there is no link to write).
+    """
     message = F.format_string("Fault detected in light: %d Location: " + MAP_LINK + "%.6f,%.6f",
                               F.col("light_id"), F.col("gps_latitude"), F.col("gps_longitude"))
-    return notices.select("device_id", "light_id", "reading_id", message.alias("message"))
+    located = F.col("gps_latitude").isNotNull() & F.col("gps_longitude").isNotNull()
+    return notices.select("device_id", "light_id", "reading_id", F.when(located, message).alias("message"))
