@@ -54,3 +54,7 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "slow: trains models on the sf0.01 tables")
