@@ -15,8 +15,8 @@ def _plan(df) -> str:
 def test_energy_summary_plan(spark, small):
     plan = _plan(jobs.energy_summary(spark, small))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
-    scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
-    assert "lights" not in scanned and "ambient_light" not in scanned
+    scanned = {c.split("#")[0] for c in re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1).split(",")}
+    assert scanned == {"id", "device_id", "timestamp", "active_lights_count"}
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
