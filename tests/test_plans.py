@@ -29,4 +29,5 @@ def test_feature_windows_share_one_shuffle(spark, small):
 def test_latest_readings_aggregates_partially(spark, small):
     plan = _plan(jobs.latest_readings(spark, small))
     assert "Window" not in plan
-    assert plan.count("HashAggregate") >= 2
+    # One partial row per device and input partition crosses the shuffle, however hot the device.
+    assert "partial_max_by" in plan
