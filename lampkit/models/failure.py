@@ -52,7 +52,7 @@ def train(train_rows: DataFrame, feature_names: list[str], features: str = "feat
         only = classes[0] if classes else 0.0
         return FailureModel(forest=None, feature_names=feature_names, single_class=float(only))
     rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=max_depth, seed=seed,
-                                featureSubsetStrategy="sqrt")
+                                featureSubsetStrategy="sqrt", cacheNodeIds=True)
     return FailureModel(forest=rf.fit(data), feature_names=feature_names)
 
 
