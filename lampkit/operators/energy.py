@@ -111,33 +111,38 @@ def daily_energy(readings: DataFrame, watts_per_light: float = WATTS_PER_LIGHT,
             .withColumn("cost", F.col("energy_kwh") * F.lit(float(cost_per_kwh))))
 
 
-def affected_device_days(readings: DataFrame, late: DataFrame, segment_rows: int | None = None) -> DataFrame:
-    """Device-days whose energy changes when ``late`` readings join ``readings``.
-
-    A late reading changes its own day and the day of the device's next reading, whose
-    interval now starts at the late one.
-    """
-    marked = readings.select("device_id", "id", "timestamp").join(
-        late.select("id").withColumn("_late", F.lit(True)), "id", "left")
-    seq = DeviceSequence(marked, after=1, segment_rows=segment_rows)
-    nxt = seq.apply(lambda w: {"_next_ts": F.lead("timestamp", 1).over(w)})
-    late_rows = nxt.where(F.col("_late"))
-    own = late_rows.select("device_id", F.to_date("timestamp").alias("date"))
-    following = late_rows.where(F.col("_next_ts").isNotNull()).select("device_id", F.to_date("_next_ts").alias("date"))
-    return own.unionByName(following).distinct()
-
-
 def merge_daily_energy(stored: DataFrame, readings: DataFrame, late: DataFrame,
                        watts_per_light: float = WATTS_PER_LIGHT, cost_per_kwh: float = COST_PER_KWH,
                        segment_rows: int | None = None) -> DataFrame:
     """The daily table after merging ``late`` readings (already part of ``readings``).
 
-    Only the affected device-days are recomputed; every other stored row is kept as it was.
+    A late reading changes its own day and the day of its device's next reading, whose interval
+    now starts at the late one. Only the devices with late readings are re-sequenced, in one
+    pass that yields both the affected days and their new totals; every other stored row is
+    kept as it was.
     """
-    affected = affected_device_days(readings, late, segment_rows)
-    devices = affected.select("device_id").distinct()
-    touched = readings.join(devices, "device_id", "left_semi")
-    fresh = daily_energy(touched, watts_per_light, cost_per_kwh, segment_rows).join(
-        affected, ["device_id", "date"], "left_semi")
+    late_ids = late.select("id").withColumn("_late", F.lit(True))
+    devices = late.select("device_id").distinct()
+    rows = (readings.join(devices, "device_id", "left_semi")
+            .select("device_id", "id", "timestamp", "active_lights_count")
+            .join(late_ids, "id", "left"))
+    seq = DeviceSequence(rows, before=1, after=1, segment_rows=segment_rows)
+    seqd = seq.apply(lambda w: {"_prev": F.lag("timestamp", 1).over(w), "_next": F.lead("timestamp", 1).over(w)})
+    micros = F.when(F.col("_prev").isNull(), F.lit(FIRST_INTERVAL_MICROS).cast("long")) \
+        .otherwise(micros_between("_prev", "timestamp"))
+    lit = F.coalesce(F.col("active_lights_count"), F.lit(0)) > 0
+    dated = (seqd.withColumn("date", F.to_date("timestamp"))
+             .withColumn("lamp_micros", F.when(lit, F.col("active_lights_count").cast("long") * micros)
+                         .otherwise(F.lit(0).cast("long"))))
+    marked = dated.where(F.col("_late"))
+    affected = (marked.select("device_id", "date")
+                .unionByName(marked.where(F.col("_next").isNotNull())
+                             .select("device_id", F.to_date("_next").alias("date")))
+                .distinct())
+    fresh = (dated.join(affected, ["device_id", "date"], "left_semi")
+             .groupBy("device_id", "date")
+             .agg(F.count(F.lit(1)).alias("readings"),
+                  kwh_from_lamp_micros(F.sum("lamp_micros"), watts_per_light).alias("energy_kwh"))
+             .withColumn("cost", F.col("energy_kwh") * F.lit(float(cost_per_kwh))))
     kept = stored.join(affected, ["device_id", "date"], "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))
