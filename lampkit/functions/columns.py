@@ -24,10 +24,10 @@ def col(c: str | Column) -> Column:
 
 
 def ts_lit(value: dt.datetime | str) -> Column:
-    """A zone-less timestamp literal."""
+    """A zone-less timestamp literal, built from text so the session time zone never applies."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def epoch_micros(ts: str | Column) -> Column:

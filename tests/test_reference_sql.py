@@ -29,3 +29,24 @@ def test_odd_tables(spark, odd, name):
 
 def test_every_sql_names_a_job():
     assert all(hasattr(jobs, n) for n in SQL)
+
+
+@pytest.mark.parametrize("name", ["energy_summary", "chart_series", "ingest_telemetry", "stale_devices",
+                                  "collect_training_dataset", "calendar_features"])
+def test_session_time_zone_does_not_matter(spark, small, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(jobs, name)(spark, small), duck(small), SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ansi_off_does_not_matter(spark, small):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for name in ["count_lamps", "daily_fleet_health", "lamp_fault_rate_by_location", "change_features",
+                     "energy_suggestions"]:
+            assert_same(getattr(jobs, name)(spark, small), duck(small), SQL[name])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
