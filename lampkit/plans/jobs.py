@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lampkit import schemas
 from lampkit.functions.columns import DARK_ABOVE, FAULT_ABOVE, ts_lit
 from lampkit.operators import alerts as alerts_ops
 from lampkit.operators import devices as devices_ops
@@ -25,7 +24,7 @@ from lampkit.operators import readings as rd
 from lampkit.session import new_version_path
 from lampkit.models import failure, isolation_forest, scoring, split
 from lampkit.sources import telemetry, training_csv
-from lampkit.sources.tables import read_table, write_snapshot
+from lampkit.sources.tables import read_table, readings_from, write_snapshot
 from lampkit.streaming import alerts as stream_alerts
 from lampkit.streaming import fleet_view as stream_fleet_view
 from lampkit.streaming import ingest as stream_ingest
@@ -461,8 +460,7 @@ def _training_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime,
     With ``csv_path`` the set is read from a training CSV written by the collection job.
     """
     if csv_path:
-        base = training_csv.read_training_csv(spark, csv_path).withColumn(
-            "lights", F.from_json("lights_data", schemas.LAMPS)).drop("lights_data")
+        base = readings_from(training_csv.read_training_csv(spark, csv_path))
     else:
         base = features.training_rows(_readings(spark, tables_dir), as_of, days, min_readings)
     return features.feature_matrix(base, target="failure")

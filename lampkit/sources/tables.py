@@ -33,3 +33,18 @@ def write_snapshot(df: DataFrame, spark: SparkSession, table: str, path: str | N
     target = path or new_version_path(spark, table)
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+def readings_from(source: DataFrame) -> DataFrame:
+    """Readings in the stored layout from any source: Parquet, a JDBC table, a training CSV.
+
+    A lamp list stored as JSON text (``lights_data``) is parsed with the lamp schema; text that
+    does not parse gives a null list rather than failing the read. Extra columns are dropped and
+    missing optional ones are null.
+    """
+    df = source
+    if "lights" not in df.columns and "lights_data" in df.columns:
+        df = df.withColumn("lights", F.from_json(F.col("lights_data"), schemas.LAMPS))
+    have = set(df.columns)
+    return df.select([(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in schemas.READINGS.fields])

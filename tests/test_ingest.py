@@ -105,3 +105,20 @@ def test_ingest_matches_sql_on_odd_tables(spark, odd):
     from lampkit.oracle import reference_sql
     assert_same(jobs.ingest_telemetry(spark, odd), duck(odd), reference_sql("ingest_telemetry"))
     assert jobs.telemetry_rejects(spark, odd).where(F.col("reason").isNull()).count() == 0
+
+
+def test_training_csv_round_trip_and_text_lamps(spark, small, scratch):
+    from lampkit.sources import training_csv
+    from lampkit.sources.tables import read_table, readings_from
+    data = training_csv.training_dataset(read_table(spark, small, "readings"), dt.datetime(2025, 5, 31), 30, 20)
+    path = f"{scratch}/csv"
+    assert training_csv.export_training_csv(data, path)
+    back = training_csv.read_training_csv(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, data.collect()))
+    assert not training_csv.export_training_csv(data.limit(0), f"{scratch}/empty")
+    again = readings_from(back)
+    original = read_table(spark, small, "readings").join(back.select("id"), "id", "left_semi")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, original.collect()))
+    # Made-up broken lamp text parses to a null list instead of failing.
+    broken = spark.createDataFrame([(1, "d", "not json")], "id long, device_id string, lights_data string")
+    assert readings_from(broken).first().lights is None
