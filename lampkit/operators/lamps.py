@@ -58,3 +58,24 @@ def count_lamps(readings: DataFrame) -> DataFrame:
                          F.lit(False))
     return readings.select(F.col("id").alias("reading_id"), lamps_on.alias("lamps_on"),
                            lamps_faulty.alias("lamps_faulty"), matches.alias("summary_matches"))
+
+
+def lamp_health(readings: DataFrame) -> DataFrame:
+    """Per lamp (controller id, lamp id) over all its entries: how often it was lit, how often
+    it was lit and flagged faulty, its mean LDR while lit, and its last faulty reading.
+
+    A lamp whose lit LDR creeps towards the fault level, or whose fault rate rises, is a
+    replacement candidate. One partial aggregate per lamp, so a busy controller costs no more
+    than its share.
+    """
+    e = readings.select("device_id", "timestamp", F.explode("lights").alias("lamp"))
+    lit = F.coalesce(F.col("lamp.light_state"), F.lit(False))
+    faulty = lit & F.coalesce(F.col("lamp.fault_detected"), F.lit(False))
+    return (e.groupBy("device_id", F.col("lamp.id").alias("light_id"))
+            .agg(F.count(F.lit(1)).alias("entries"), F.count(F.when(lit, 1)).alias("lit_entries"),
+                 F.count(F.when(faulty, 1)).alias("faulty_entries"),
+                 F.avg(F.when(lit, F.col("lamp.ldr_value"))).alias("mean_lit_ldr"),
+                 F.max(F.when(faulty, F.col("timestamp"))).alias("last_fault_at"))
+            .withColumn("fault_rate", F.try_divide(F.col("faulty_entries").cast("double"), F.col("lit_entries")))
+            .select("device_id", "light_id", "entries", "lit_entries", "faulty_entries", "fault_rate", "mean_lit_ldr",
+                    "last_fault_at"))

@@ -640,3 +640,8 @@ def scoring_stream(spark: SparkSession, tables_dir: str, failure_model_path: str
     return stream_scoring.run_scoring_stream(
         spark, table_source(tables_dir, "readings"), _readings(spark, tables_dir), out or default_out,
         checkpoint or default_ck, failure_model_path, anomaly_model_path, max_files_per_trigger)
+
+
+def lamp_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-lamp lit and fault history, for replacement planning."""
+    return lamps.lamp_health(_readings(spark, tables_dir))
