@@ -48,21 +48,24 @@ def notice_inputs(readings: DataFrame, dark_above: float = DARK_ABOVE, fault_abo
 
 
 def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Vectorised over the batch: re-arming readings number the dark periods, each lamp's first
+    qualifying reading per period is a notice, and period 0 continues the stored period."""
     (device_id,) = key
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("id", kind="stable")
-    notified = set(state.get[0]) if state.exists and state.get[0] is not None else set()
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.rearm:
-            notified.clear()
-            continue
-        for lamp in r.lamp_ids:
-            if lamp not in notified:
-                notified.add(int(lamp))
-                out.append((device_id, int(lamp), r.id, r.timestamp, r.gps_latitude, r.gps_longitude))
-    state.update((sorted(notified),))
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("id", kind="stable").reset_index(drop=True)
+    before = set(state.get[0]) if state.exists and state.get[0] is not None else set()
+    rows["period"] = rows["rearm"].astype(int).cumsum()
+    pairs = rows[~rows["rearm"]].explode("lamp_ids").dropna(subset=["lamp_ids"])
+    pairs = pairs.assign(light_id=pairs["lamp_ids"].astype(int)).drop_duplicates(["period", "light_id"], keep="first")
+    pairs = pairs[~((pairs["period"] == 0) & pairs["light_id"].isin(before))]
+    last = int(rows["period"].iloc[-1]) if len(rows) else 0
+    in_last = set(pairs.loc[pairs["period"] == last, "light_id"].tolist())
+    notified = (before | in_last) if last == 0 else in_last
+    state.update((sorted(int(x) for x in notified),))
+    if len(pairs):
+        out = pairs.sort_values("id", kind="stable")
+        yield pd.DataFrame({"device_id": device_id, "light_id": out["light_id"].astype("int32"),
+                            "reading_id": out["id"], "timestamp": out["timestamp"],
+                            "gps_latitude": out["gps_latitude"], "gps_longitude": out["gps_longitude"]})
 
 
 def notices(readings: DataFrame) -> DataFrame:

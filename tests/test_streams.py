@@ -45,20 +45,38 @@ def test_ingest_stream_restart(spark, small, scratch):
     assert reg.count() == reg.select("id").distinct().count()
 
 
+def _land_by_time(src: str, landing: str, column: str, cuts: list, upto: int) -> None:
+    """Land the rows of a table whose ``column`` falls in the first ``upto`` time slices."""
+    table = pq.read_table(src)
+    os.makedirs(landing, exist_ok=True)
+    bounds = [None, *cuts, None]
+    for i in range(upto):
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        if os.path.exists(path):
+            continue
+        mask = pc.is_valid(table[column])
+        if bounds[i] is not None:
+            mask = pc.and_(mask, pc.greater_equal(table[column], bounds[i]))
+        if bounds[i + 1] is not None:
+            mask = pc.and_(mask, pc.less(table[column], bounds[i + 1]))
+        pq.write_table(table.filter(mask), path)
+
+
 def test_alert_stream_restart(spark, small, scratch):
     r_land, a_land = os.path.join(scratch, "readings"), os.path.join(scratch, "resolves")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     alerts = read_table(spark, small, "alerts")
-    # Land readings by storage time and resolves alongside, in three steps.
-    _land(os.path.join(small, "readings.parquet"), r_land, "id", 3, 1)
-    _land(os.path.join(small, "alert_resolves.parquet"), a_land, "request_id", 3, 1)
-    stream_alerts.run_alert_stream(spark, r_land, a_land, alerts, out, ck)
-    _land(os.path.join(small, "readings.parquet"), r_land, "id", 3, 3)
-    _land(os.path.join(small, "alert_resolves.parquet"), a_land, "request_id", 3, 3)
-    table = stream_alerts.run_alert_stream(spark, r_land, a_land, alerts, out, ck)
-    got = {(r.reading_id, r.light_id) for r in table.collect()}
-    assert table.count() == len(got)
-    # Every lamp has at most one open alert.
+    created = sorted(v for v in pq.read_table(os.path.join(small, "readings.parquet"))["created_at"].to_pylist() if v)
+    cuts = [created[len(created) // 3], created[2 * len(created) // 3]]
+    # Both sources land in the same arrival-time slices, one slice per run.
+    for upto in (1, 2, 3):
+        _land_by_time(os.path.join(small, "readings.parquet"), r_land, "created_at", cuts, upto)
+        _land_by_time(os.path.join(small, "alert_resolves.parquet"), a_land, "requested_at", cuts, upto)
+        table = stream_alerts.run_alert_stream(spark, r_land, a_land, alerts, out, ck)
+    con = duck(small)
+    con.execute("CREATE OR REPLACE VIEW readings AS SELECT * FROM read_parquet('%s') WHERE created_at IS NOT NULL"
+                % os.path.join(small, "readings.parquet"))
+    assert_same(table.select(*stream_alerts.ALERT_COLUMNS), con, reference_sql("alert_stream"))
     assert table.where("status = 'open'").groupBy("device_id", "light_id").count().where("count > 1").count() == 0
 
 
