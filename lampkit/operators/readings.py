@@ -15,10 +15,21 @@ READING_COLUMNS = ["id", "device_id", "timestamp", "ambient_light", "ambient_lig
                    "faulty_lights_count", "created_at"]
 
 
+def _date_bounds(readings: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    # On a date-partitioned store the same bounds on the partition column prune whole folders.
+    if "date" not in readings.columns:
+        return readings
+    if start is not None:
+        readings = readings.where(F.col("date") >= F.lit(start.date().isoformat()).cast("date"))
+    if end is not None:
+        readings = readings.where(F.col("date") <= F.lit(end.date().isoformat()).cast("date"))
+    return readings
+
+
 def since(readings: DataFrame, as_of: dt.datetime, *, days: float = 0, hours: float = 0) -> DataFrame:
     """Readings at or after ``as_of - span``; like the dashboards, no upper bound."""
     start = as_of - dt.timedelta(days=days, hours=hours)
-    return readings.where(F.col("timestamp") >= ts_lit(start))
+    return _date_bounds(readings, start, None).where(F.col("timestamp") >= ts_lit(start))
 
 
 def filter_readings(readings: DataFrame, device_id: str | None = None, start: dt.datetime | None = None,
@@ -27,7 +38,7 @@ def filter_readings(readings: DataFrame, device_id: str | None = None, start: dt
 
     Each bound becomes a plain column predicate, so it reaches the Parquet scan.
     """
-    out = readings
+    out = _date_bounds(readings, start, end)
     if device_id is not None:
         out = out.where(F.col("device_id") == F.lit(device_id))
     if start is not None:

@@ -48,3 +48,13 @@ def readings_from(source: DataFrame) -> DataFrame:
     have = set(df.columns)
     return df.select([(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                       for f in schemas.READINGS.fields])
+
+
+def write_readings(readings: DataFrame, path: str) -> None:
+    """Append readings to a store partitioned by calendar date of their timestamp.
+
+    Trailing-window reports then read only the dates they need: :func:`lampkit.operators.readings.since`
+    adds the matching date predicate whenever the input carries the ``date`` partition column.
+    A repeated message is stored as a second row, as it arrived.
+    """
+    readings.withColumn("date", F.to_date("timestamp")).write.mode("append").partitionBy("date").parquet(path)
