@@ -9,6 +9,8 @@ view absorbs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,19 @@ def current_view(log: DataFrame) -> DataFrame:
 
 
 def run_fleet_view(spark: SparkSession, readings_source: str, out: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run until the readings are caught up; returns the view."""
+                   max_files_per_trigger: int | None = None,
+                   refresh: Callable[[int], None] | None = None) -> DataFrame:
+    """Run until the readings are caught up; returns the view.
+
+    ``refresh`` runs after each micro-batch with its id, for the panels that are recomputed
+    rather than kept incrementally (the 24-hour statistics and the chart series).
+    """
     readings = read_stream(spark, readings_source, schemas.READINGS, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+        if refresh is not None:
+            refresh(batch_id)
 
     q = (newest_by_device(readings).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
