@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from lampkit.streaming import notifications as stream_notifications
 from lampkit.streaming import scoring as stream_scoring
 from lampkit.streaming.common import table_source
 
+log = logging.getLogger("lampkit")
+
 #: End of the reporting period of the stored tables; the default "now" of every report.
 REPORT_AS_OF = dt.datetime(2025, 5, 31)
 #: Time of the previous daily-energy run: readings stored since then are merged as late rows.
@@ -433,8 +436,13 @@ def collect_training_dataset(spark: SparkSession, tables_dir: str, as_of: dt.dat
     data = training_csv.training_dataset(_readings(spark, tables_dir), as_of, days, min_readings, device_id)
     target = path or new_version_path(spark, "training_csv")
     if not training_csv.export_training_csv(data, target):
+        log.info("training set is empty; nothing written")
         return spark.createDataFrame([], training_csv.training_schema())
-    return training_csv.read_training_csv(spark, target)
+    written = training_csv.read_training_csv(spark, target)
+    summary = training_csv.dataset_summary(written).first()
+    log.info("training set %s: %d rows from %s to %s, %d controllers, columns %s", target, summary.total_records,
+             summary.first_timestamp, summary.last_timestamp, summary.devices, ", ".join(written.columns))
+    return written
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 30,
