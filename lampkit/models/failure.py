@@ -46,14 +46,18 @@ class FailureModel:
 def train(train_rows: DataFrame, feature_names: list[str], features: str = "features", label: str = "label",
           trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> FailureModel:
     """Fit the forest on rows with an ``array<double>`` feature column and a 0/1 label."""
-    data = train_rows.select(array_to_vector(features).alias("fv"), F.col(label).cast("double").alias("label"))
+    # The forest reads its input several times (split candidates, binning); convert it once.
+    data = train_rows.select(array_to_vector(features).alias("fv"), F.col(label).cast("double").alias("label")).persist()
     classes = [r[0] for r in data.select("label").distinct().collect()]
     if len(classes) < 2:
+        data.unpersist()
         only = classes[0] if classes else 0.0
         return FailureModel(forest=None, feature_names=feature_names, single_class=float(only))
     rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=max_depth, seed=seed,
                                 featureSubsetStrategy="sqrt", cacheNodeIds=True)
-    return FailureModel(forest=rf.fit(data), feature_names=feature_names)
+    forest = rf.fit(data)
+    data.unpersist()
+    return FailureModel(forest=forest, feature_names=feature_names)
 
 
 def predict(rows: DataFrame, model: FailureModel, features: str = "features") -> DataFrame:
