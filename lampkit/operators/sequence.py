@@ -11,7 +11,7 @@ would serialise the whole job.
 1. One cheap aggregate (device id and a count; partial aggregation before the shuffle) finds
    the devices with more than ``rows_per_segment`` rows. There are at most
    ``total_rows / rows_per_segment`` of them, so the list is small by construction; it is
-   the only thing brought to the driver. Without such devices the plan is a plain window.
+   the only thing brought to the Spark driver. Without such devices the plan is a plain window.
 2. Hot devices are cut into time segments whose width is chosen from their timestamp
    percentiles so that a segment holds about ``rows_per_segment`` rows.
 3. Each segment receives a *halo*: the last ``before`` rows of each of the ``before``

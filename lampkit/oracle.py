@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the operators, used by the tests as an independent statement of
+"""SQL statements of query results, kept beside the operators and used by the tests as an independent statement of
 what a query returns. Each ``<name>.sql`` file is DuckDB SQL over the stored tables registered
 as views under their own names, with the job's default parameters written in."""
 
