@@ -35,7 +35,8 @@ def fault_notifications(readings: DataFrame, dark_above: float = DARK_ABOVE, fau
         lambda l: l["id"]))
     candidates = (periods.where(ready)
                   .select("device_id", "_period", "id", "timestamp", "gps_latitude", "gps_longitude",
-                          F.explode(lamp_ids).alias("light_id")))
+                          F.explode_outer(lamp_ids).alias("light_id"))
+                  .where(F.col("light_id").isNotNull()))
     first = (candidates.groupBy("device_id", "light_id", "_period")
              .agg(F.min_by(F.struct("id", "timestamp", "gps_latitude", "gps_longitude"),
                            F.struct("timestamp", "id")).alias("n")))
