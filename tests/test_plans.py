@@ -45,3 +45,16 @@ def test_date_partitioned_store_prunes(spark, small, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan and "date#" in plan
     plain = energy.energy_summary(read_table(spark, small, "readings"), dt.datetime(2025, 5, 31), 7)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_scoring_evaluates_each_model_once(spark):
+    from lampkit.models import isolation_forest
+    from lampkit.models.scoring import prediction_rows
+    import pandas as pd
+    rows = spark.createDataFrame([(i, "d", None, [float(i), 1.0]) for i in range(50)],
+                                 "reading_id long, device_id string, timestamp timestamp_ntz, features array<double>")
+    nodes = pd.DataFrame([(0, 0, -1, 0.0, -1, -1, 50)], columns=["tree", "node", "feature", "threshold", "left", "right", "size"])
+    model = isolation_forest.IsolationForestModel(nodes=nodes, psi=50, threshold=-0.5, feature_names=["a", "b"])
+    scored = isolation_forest.detect(rows, model)
+    plan = _plan(prediction_rows(scored))
+    assert plan.count("ArrowEvalPython") == 1
