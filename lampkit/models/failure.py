@@ -46,8 +46,11 @@ class FailureModel:
 def train(train_rows: DataFrame, feature_names: list[str], features: str = "features", label: str = "label",
           trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> FailureModel:
     """Fit the forest on rows with an ``array<double>`` feature column and a 0/1 label."""
-    # The forest reads its input several times (split candidates, binning); convert it once.
-    data = train_rows.select(array_to_vector(features).alias("fv"), F.col(label).cast("double").alias("label")).persist()
+    # The forest passes over its input once per tree level: convert it once, and spread it evenly
+    # over the cores (rows arrive grouped by device, so a busy device would make one slow task).
+    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
+    data = (train_rows.select(array_to_vector(features).alias("fv"), F.col(label).cast("double").alias("label"))
+            .repartition(parallelism).persist())
     classes = [r[0] for r in data.select("label").distinct().collect()]
     if len(classes) < 2:
         data.unpersist()

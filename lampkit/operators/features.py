@@ -120,17 +120,25 @@ def device_start(readings: DataFrame) -> DataFrame:
 
 
 def build_features(readings: DataFrame, window_size: int = WINDOW_SIZE, target: str | None = None,
-                   segment_rows: int | None = None) -> DataFrame:
+                   segment_rows: int | None = None, order: tuple[str, ...] = ("timestamp", "id"),
+                   known_position: str | None = None, known_start: str | None = None) -> DataFrame:
     """All per-reading features, plus ``position`` (1-based within the device) and an optional
-    label (``"failure"`` or ``"anomaly"``). Warm-up rows are kept; see :func:`past_warm_up`."""
+    label (``"failure"`` or ``"anomaly"``). Warm-up rows are kept; see :func:`past_warm_up`.
+
+    By default rows are ordered by (timestamp, id) and the device's position and first time come
+    from the rows themselves. A caller holding only a device's recent rows (a stream) passes its
+    own ``order`` and the columns carrying the absolute ``known_position`` and ``known_start``.
+    """
     base = readings.withColumn("_one", F.lit(1))
     before = max(window_size - 1, max(LAGS))
     after = max(FAILURE_LEADS) if target == "failure" else 0
-    seq = DeviceSequence(base, before=before, after=after, carry=["_one"], minimum=["timestamp"],
-                         segment_rows=segment_rows)
+    seq = DeviceSequence(base, order=order, before=before, after=after,
+                         carry=[] if known_position else ["_one"],
+                         minimum=[] if known_start else ["timestamp"], segment_rows=segment_rows)
 
     def windows(w):
-        cols = {"position": seq.running_sum("_one").cast("int"), "_start": seq.device_min("timestamp")}
+        cols = {"position": (F.col(known_position) if known_position else seq.running_sum("_one")).cast("int"),
+                "_start": F.col(known_start) if known_start else seq.device_min("timestamp")}
         cols.update(rolling_columns(w, window_size))
         cols.update(change_columns(w))
         cols.update(lag_columns(w))
@@ -163,9 +171,10 @@ def feature_vector(features: DataFrame) -> Column:
     return F.array(*[value(c) for c in FEATURE_COLUMNS])
 
 
-def feature_matrix(readings: DataFrame, target: str | None = None, segment_rows: int | None = None) -> DataFrame:
+def feature_matrix(readings: DataFrame, target: str | None = None, segment_rows: int | None = None,
+                   **sequence_options) -> DataFrame:
     """``(reading_id, device_id, features)`` for every reading past its device's warm-up."""
-    feats = past_warm_up(build_features(readings, target=target, segment_rows=segment_rows))
+    feats = past_warm_up(build_features(readings, target=target, segment_rows=segment_rows, **sequence_options))
     extra = ["target_failure"] if target == "failure" else []
     return feats.select(F.col("id").alias("reading_id"), "device_id", "timestamp",
                         feature_vector(feats).alias("features"), *extra)

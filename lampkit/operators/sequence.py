@@ -77,6 +77,13 @@ class DeviceSequence:
 
     # -- finding and splitting hot devices ----------------------------------------------------
 
+    def _order_value(self) -> Column:
+        # Segments are ranges of the first order column: seconds for a timestamp, else its value.
+        first = self.order[0]
+        if self.df.schema[first].dataType.typeName().startswith("timestamp"):
+            return epoch_seconds(first)
+        return F.col(first).cast("long")
+
     def _key_type(self) -> str:
         return self.df.schema[self.key].dataType.simpleString()
 
@@ -89,7 +96,7 @@ class DeviceSequence:
             return None
         spark = self.df.sparkSession
         hot_df = spark.createDataFrame([(r[self.key], r["_n"]) for r in hot], f"{self.key} {self._key_type()}, _n long")
-        secs = epoch_seconds(self.order[0])
+        secs = self._order_value()
         stats = (self.df.join(F.broadcast(hot_df.select(self.key)), self.key, "left_semi")
                  .groupBy(self.key)
                  .agg(F.percentile_approx(secs, F.array(F.lit(0.01), F.lit(0.99)), 1000).alias("_q"))
@@ -101,7 +108,7 @@ class DeviceSequence:
                                      f"{self.key} {self._key_type()}, _width long")
 
     def _segmented(self) -> DataFrame:
-        secs = epoch_seconds(self.order[0])
+        secs = self._order_value()
         return (self.df.join(F.broadcast(self.hot), self.key, "left")
                 .withColumn(SEG, F.when(F.col("_width").isNull(), F.lit(0).cast("long"))
                             .otherwise(F.floor(secs / F.col("_width")).cast("long")))

@@ -481,8 +481,7 @@ def _fit_failure(spark: SparkSession, rows: DataFrame, test_size: float, seed: i
                           label="target_failure", seed=seed)
     path = new_version_path(spark, "models/failure")
     model.save(spark, path)
-    metrics = failure.evaluate(parts.where(F.col("split") == "test"), failure.FailureModel.load(spark, path),
-                               label="target_failure")
+    metrics = failure.evaluate(parts.where(F.col("split") == "test"), model, label="target_failure")
     counts = {r["split"]: r["count"] for r in parts.groupBy("split").count().collect()}
     parts.unpersist()
     rows.unpersist()
@@ -656,8 +655,8 @@ def scoring_stream(spark: SparkSession, tables_dir: str, failure_model_path: str
         rows.unpersist()
     default_out, default_ck = _stream_dirs(spark, "scoring")
     return stream_scoring.run_scoring_stream(
-        spark, table_source(tables_dir, "readings"), _readings(spark, tables_dir), out or default_out,
-        checkpoint or default_ck, failure_model_path, anomaly_model_path, max_files_per_trigger)
+        spark, table_source(tables_dir, "readings"), out or default_out, checkpoint or default_ck,
+        failure_model_path, anomaly_model_path, max_files_per_trigger)
 
 
 def lamp_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,37 @@ def test_fleet_view_restart(spark, small, scratch):
 def test_readings_schema_matches_files(small):
     names = [f.name for f in pq.read_schema(os.path.join(small, "readings.parquet"))]
     assert names == schemas.READINGS.fieldNames()
+
+
+def test_scoring_stream_equals_batch_for_in_order_arrivals(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from lampkit.models import failure, isolation_forest
+    from lampkit.models.scoring import score_rows
+    from lampkit.operators.features import FEATURE_COLUMNS, feature_matrix
+    from lampkit.streaming import scoring
+
+    readings = read_table(spark, small, "readings")
+    train = feature_matrix(readings, target="failure")
+    fm = failure.train(train, FEATURE_COLUMNS, label="target_failure", trees=5, max_depth=4)
+    am, _ = isolation_forest.fit(train.select("reading_id", "features"), trees=10)
+    fpath, apath = os.path.join(scratch, "fm"), os.path.join(scratch, "am")
+    fm.save(spark, fpath)
+    am.save(spark, apath)
+    # Land the readings in time order, in three slices with a restart after each.
+    table = pq.read_table(os.path.join(small, "readings.parquet")).sort_by([("timestamp", "ascending"),
+                                                                           ("id", "ascending")])
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    n = table.num_rows
+    for i in range(3):
+        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3),
+                       os.path.join(landing, f"part-{i}.parquet"))
+        got = scoring.run_scoring_stream(spark, landing, out, ck, fpath, apath)
+    expected = score_rows(feature_matrix(readings), failure.FailureModel.load(spark, fpath),
+                          isolation_forest.IsolationForestModel.load(spark, apath))
+    key = ["reading_id", "prediction_type"]
+    a = {tuple(r[k] for k in key): round(r.prediction_value, 9) for r in got.collect()}
+    b = {tuple(r[k] for k in key): round(r.prediction_value, 9) for r in expected.collect()}
+    assert a == b
+    assert got.groupBy(*key).count().where(F.col("count") > 1).count() == 0
