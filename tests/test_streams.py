@@ -78,6 +78,10 @@ def test_alert_stream_restart(spark, small, scratch):
                 % os.path.join(small, "readings.parquet"))
     assert_same(table.select(*stream_alerts.ALERT_COLUMNS), con, reference_sql("alert_stream"))
     assert table.where("status = 'open'").groupBy("device_id", "light_id").count().where("count > 1").count() == 0
+    snapshots = sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "table")) if d.startswith("batch_id="))
+    assert len(snapshots) >= 3
+    newest = spark.read.parquet(os.path.join(out, "table", f"batch_id={snapshots[-1]}"))
+    assert sorted(map(tuple, newest.collect())) == sorted(map(tuple, table.collect()))
 
 
 def test_alert_stream_single_batch_matches_sql(spark, small, scratch):
