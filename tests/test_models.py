@@ -98,3 +98,30 @@ def test_anomaly_model_on_tables(spark, medium):
     scored = jobs.train_anomaly_model(spark, medium)
     share = scored.agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0]
     assert abs(share - 0.10) <= 0.01
+
+
+@pytest.mark.slow
+def test_prediction_laws_on_tables(spark, medium):
+    from pyspark.sql import Window
+    predicted = jobs.predict_failure(spark, medium)
+    labels = jobs.label_failures(spark, medium)
+    accuracy = predicted.join(labels, "reading_id").agg(
+        F.avg((F.col("prediction") == F.col("target_failure")).cast("double"))).first()[0]
+    assert accuracy >= 0.85
+    assert predicted.where((F.col("probability") < 0.5) | (F.col("probability") > 1)
+                           | (F.col("failure_probability") < 0) | (F.col("failure_probability") > 1)).count() == 0
+    trained = jobs.train_anomaly_model(spark, medium)
+    detected = jobs.detect_anomalies(spark, medium)
+    both = trained.alias("a").join(detected.alias("b"), "reading_id")
+    assert both.count() == trained.count()
+    assert both.where((F.col("a.anomaly_score") != F.col("b.anomaly_score"))
+                      | (F.col("a.is_anomaly") != F.col("b.is_anomaly"))).count() == 0
+    # Readings whose ambient light jumps by more than 60 from both neighbours are flagged more often.
+    r = spark.read.parquet(f"{medium}/readings.parquet")
+    w = Window.partitionBy("device_id").orderBy("timestamp", "id")
+    spikes = r.select(F.col("id").alias("reading_id"), (
+        (F.abs(F.col("ambient_light") - F.lag("ambient_light").over(w)) > 60)
+        & (F.abs(F.col("ambient_light") - F.lead("ambient_light").over(w)) > 60)).alias("spike"))
+    rates = {row.spike: row.rate for row in trained.join(spikes, "reading_id").groupBy("spike").agg(
+        F.avg(F.col("is_anomaly").cast("double")).alias("rate")).collect()}
+    assert rates[True] > rates[False]
