@@ -73,6 +73,15 @@ def device_energy(readings: DataFrame, as_of: dt.datetime, days: float = 7,
     return rows.groupBy("device_id").agg(kwh_from_lamp_micros(F.sum("lamp_micros"), watts_per_light).alias("E"))
 
 
+def summarize_energy(e: DataFrame, days: float, cost_per_kwh: float = COST_PER_KWH) -> DataFrame:
+    """The rounded summary figures from unrounded per-device kWh ``E``."""
+    cost = F.col("E") * F.lit(float(cost_per_kwh))
+    d = F.lit(float(days))
+    return e.select("device_id", r2("E").alias("total_energy_kwh"), r2(cost).alias("total_cost"),
+                    r2(F.col("E") / d).alias("average_daily_energy"), r2(cost / d).alias("average_daily_cost"),
+                    r2(cost / d * F.lit(30.0)).alias("estimated_monthly_cost"))
+
+
 def energy_summary(readings: DataFrame, as_of: dt.datetime, days: float = 7,
                    watts_per_light: float = WATTS_PER_LIGHT, cost_per_kwh: float = COST_PER_KWH,
                    segment_rows: int | None = None) -> DataFrame:
@@ -81,11 +90,7 @@ def energy_summary(readings: DataFrame, as_of: dt.datetime, days: float = 7,
     Each figure is rounded from the unrounded value; a device never lit gets zeros.
     """
     e = device_energy(readings, as_of, days, watts_per_light, segment_rows)
-    cost = F.col("E") * F.lit(float(cost_per_kwh))
-    d = F.lit(float(days))
-    return e.select("device_id", r2("E").alias("total_energy_kwh"), r2(cost).alias("total_cost"),
-                    r2(F.col("E") / d).alias("average_daily_energy"), r2(cost / d).alias("average_daily_cost"),
-                    r2(cost / d * F.lit(30.0)).alias("estimated_monthly_cost"))
+    return summarize_energy(e, days, cost_per_kwh)
 
 
 def energy_by_hour(readings: DataFrame, as_of: dt.datetime, days: float = 7,

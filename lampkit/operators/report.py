@@ -11,21 +11,57 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampkit.functions.columns import r2, ts_lit
+from lampkit.functions.columns import hour, micros_between, r2, ts_lit
 from lampkit.operators import energy, traffic
 from lampkit.operators.alerts import fault_uptime
 from lampkit.operators.quality import location_of
+from lampkit.operators.readings import since
+from lampkit.operators.sequence import DeviceSequence
+
+
+def device_activity(readings: DataFrame, as_of: dt.datetime, days: float = 30,
+                    segment_rows: int | None = None) -> DataFrame:
+    """Per device and hour of day over the trailing window, in one pass: detections, lamp rows,
+    window rows and lit lamp-microseconds (each interval credited to its closing reading's hour).
+
+    Every report section derives from this small table (at most 24 rows per device).
+    """
+    rows = since(readings, as_of, days=days).select("device_id", "id", "timestamp", "active_lights_count", "lights")
+    seq = DeviceSequence(rows, before=1, segment_rows=segment_rows)
+    with_prev = seq.apply(lambda w: {"_prev": F.lag("timestamp", 1).over(w)})
+    micros = F.when(F.col("_prev").isNull(), F.lit(energy.FIRST_INTERVAL_MICROS).cast("long")) \
+        .otherwise(micros_between("_prev", "timestamp"))
+    lit = F.coalesce(F.col("active_lights_count"), F.lit(0)) > 0
+    has = F.col("lights").isNotNull()
+    seen = F.size(F.filter("lights", lambda l: F.coalesce(l["ir_sensor"], F.lit(False))))
+    return (with_prev.groupBy("device_id", hour("timestamp").alias("hour"))
+            .agg(F.sum(F.when(has, seen).otherwise(0)).cast("long").alias("detections"),
+                 F.sum(F.when(has, F.size("lights")).otherwise(0)).cast("long").alias("lamp_rows"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.sum(F.when(lit, F.col("active_lights_count").cast("long") * micros).otherwise(F.lit(0)))
+                 .cast("long").alias("lamp_micros")))
 
 
 def device_report(readings: DataFrame, alerts: DataFrame, devices: DataFrame, as_of: dt.datetime,
                   days: float = 30, watts_per_light: float = energy.WATTS_PER_LIGHT,
-                  cost_per_kwh: float = energy.COST_PER_KWH) -> DataFrame:
+                  cost_per_kwh: float = energy.COST_PER_KWH, segment_rows: int | None = None) -> DataFrame:
     """One report row per registered device; a section without data is null, never a lost row."""
-    hourly = traffic.hourly_traffic(readings, as_of, days)
+    return report_from_activity(device_activity(readings, as_of, days, segment_rows), alerts, devices, as_of, days,
+                                watts_per_light, cost_per_kwh)
+
+
+def report_from_activity(activity: DataFrame, alerts: DataFrame, devices: DataFrame, as_of: dt.datetime,
+                         days: float = 30, watts_per_light: float = energy.WATTS_PER_LIGHT,
+                         cost_per_kwh: float = energy.COST_PER_KWH) -> DataFrame:
+    """The report from a :func:`device_activity` table. Every section reads that table, so a
+    caller that writes the report caches it first (it holds at most 24 rows per device)."""
+    hourly = activity.where(F.col("lamp_rows") > 0).select("device_id", "hour", "detections", "lamp_rows")
     summary = traffic.summarize_traffic(hourly)
     hours_map = hourly.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("hour"), F.col("detections")))).alias("hourly_detections"))
-    cost = energy.energy_summary(readings, as_of, days, watts_per_light, cost_per_kwh)
+    e = activity.groupBy("device_id").agg(
+        energy.kwh_from_lamp_micros(F.sum("lamp_micros"), watts_per_light).alias("E"))
+    cost = energy.summarize_energy(e, days, cost_per_kwh)
     low = (traffic.find_low_traffic_hours(hourly).groupBy("device_id")
            .agg(F.sort_array(F.collect_list("hour")).alias("low_hours")))
     savings = traffic.savings_from(

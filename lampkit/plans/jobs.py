@@ -133,10 +133,17 @@ def savings_estimate(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 def device_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
                   days: float = 30) -> DataFrame:
-    """The full per-device report, written as a table and returned from it."""
-    out = report.device_report(_readings(spark, tables_dir), _table(spark, tables_dir, "alerts"),
-                               _table(spark, tables_dir, "devices"), as_of, days)
-    return spark.read.parquet(write_snapshot(out, spark, "device_report"))
+    """The full per-device report, written as a table and returned from it.
+
+    Readings are scanned once into the small per-device-hour activity table, cached while the
+    report is written because every section reads it.
+    """
+    activity = report.device_activity(_readings(spark, tables_dir), as_of, days).persist()
+    out = report.report_from_activity(activity, _table(spark, tables_dir, "alerts"),
+                                      _table(spark, tables_dir, "devices"), as_of, days)
+    path = write_snapshot(out, spark, "device_report")
+    activity.unpersist()
+    return spark.read.parquet(path)
 
 
 # -- readings -----------------------------------------------------------------------------------
