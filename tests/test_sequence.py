@@ -70,7 +70,7 @@ def test_jobs_with_forced_split_match_sql(spark, small):
         con = duck(small)
         from lampkit.oracle import reference_sql
         for name in ["energy_summary", "alert_history", "fault_notifications", "rolling_stats", "label_failures",
-                     "daily_energy"]:
+                     "daily_energy", "feature_matrix", "time_since_start"]:
             assert_same(getattr(jobs, name)(spark, small), con, reference_sql(name))
     finally:
         spark.conf.unset("lampkit.sequence.rowsPerSegment")
