@@ -7,6 +7,8 @@ import os
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lampkit.models import failure, isolation_forest, split
@@ -125,3 +127,16 @@ def test_prediction_laws_on_tables(spark, medium):
     rates = {row.spike: row.rate for row in trained.join(spikes, "reading_id").groupBy("spike").agg(
         F.avg(F.col("is_anomaly").cast("double")).alias("rate")).collect()}
     assert rates[True] > rates[False]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(labels=st.lists(st.sampled_from([0, 1]), min_size=1, max_size=300),
+       test_size=st.sampled_from([0.1, 0.2, 0.5]))
+def test_split_sizes_property(spark, labels, test_size):
+    df = spark.createDataFrame([(i * 7919, y) for i, y in enumerate(labels)], "reading_id long, label int")
+    out = split.stratified_split(df, "label", "reading_id", test_size=test_size, seed=3)
+    got = {(r.label, r.split): r["count"] for r in out.groupBy("label", "split").count().collect()}
+    for y in set(labels):
+        n = labels.count(y)
+        assert got.get((y, "test"), 0) == int(n * test_size + 0.5)
+        assert got.get((y, "test"), 0) + got.get((y, "train"), 0) == n
