@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampkit.llm import near_duplicates, quality_rules
+from lampkit.llm import mixing, near_duplicates, quality_rules, secret_scan, tokens
 from lampkit.sources.tables import table_path
 
 
@@ -25,3 +25,38 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Group of near duplicates and shingle count of every document."""
     return near_duplicates.group_near_duplicates(_table(spark, base, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document: counts, digest and list of their places."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", "source", F.concat_ws("/", "source", "lang").alias("part"))
+    known = F.filter("secrets", lambda s: s["kind"] < 3)
+
+    def count(kind: int):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secret_scan.KINDS[kind]}")
+
+    return secret_scan.find_secrets(docs, repository="part").select(
+        "doc_id", count(0), count(1), count(2), F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"), secret_scan.span_list(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def corpus_levels() -> dict:
+    """Groups of the corpus from the root down: long and short texts, languages, sources."""
+    return {"length": F.when(F.length("text") >= 2000, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+#: Target weights of the groups; all others have weight 1.
+CORPUS_WEIGHTS = {"length": {"long": 4.0}, "lang": {"en": 3.0}}
+
+
+def document_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """How often the training mixture has each document, at as many tokens as the corpus has."""
+    docs = _table(spark, base, "documents")
+    return mixing.mix(docs, corpus_levels(), CORPUS_WEIGHTS).select("doc_id", "lang", "source", "tokens", "copies")
+
+
+def document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    docs = tokens.encode_documents(_table(spark, base, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_tokens", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(tokens.decoded(F.col("token_ids")), 256).alias("decoded_sha256"))
