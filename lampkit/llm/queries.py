@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampkit.llm import mixing, near_duplicates, quality_rules, secret_scan, tokens
+from lampkit.llm import language, mixing, near_duplicates, quality_classifier, quality_rules, secret_scan, tokens
 from lampkit.sources.tables import table_path
 
 
@@ -13,6 +13,26 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _fold(folds: int):
+    """A document's fold by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, from a network that learned from four fifths of the labels."""
+    docs, held_out = _table(spark, base, "documents").select("doc_id", "text"), F.coalesce(_fold(5) == 0, F.lit(False))
+    network = quality_classifier.train(docs.filter(~held_out), _table(spark, base, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known language."""
+    docs, held_out = _table(spark, base, "documents").select("doc_id", "text", "lang"), F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language.train(docs.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language.identified(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
 def document_rules(spark: SparkSession, base: str) -> DataFrame:
     """Measures and verdict of every document by the text rules and its source's record."""
     docs = _table(spark, base, "documents").select("doc_id", "text", "source")
