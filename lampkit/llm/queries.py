@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampkit.llm import language, mixing, near_duplicates, quality_classifier, quality_rules, secret_scan, tokens
+from lampkit.llm import language, main_text, mixing, near_duplicates, quality_classifier, quality_rules, secret_scan, tokens
 from lampkit.sources.tables import table_path
 
 
@@ -80,3 +80,9 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     docs = tokens.encode_documents(_table(spark, base, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_tokens", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2(tokens.decoded(F.col("token_ids")), 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    found = main_text.extract_main_text(_table(spark, base, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
