@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampkit.llm import language, main_text, mixing, near_duplicates, quality_classifier, quality_rules, secret_scan, tokens
+from lampkit.llm import language, main_text, mixing, near_duplicates, neighbours, quality_classifier, quality_rules, secret_scan, tokens
 from lampkit.sources.tables import table_path
 
 
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     found = main_text.extract_main_text(_table(spark, base, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id."""
+    return neighbours.nearest_neighbours(_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
