@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampkit.llm import language, main_text, mixing, near_duplicates, neighbours, quality_classifier, quality_rules, secret_scan, tokens
+from lampkit.llm import (
+    language,
+    language_model,
+    main_text,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    tokens,
+)
 from lampkit.sources.tables import table_path
 
 
@@ -91,3 +102,9 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id."""
     return neighbours.nearest_neighbours(_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a word-pair model of nine tenths of them."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"))
+    return language_model.score_documents(docs, ~F.col("held_out"))
