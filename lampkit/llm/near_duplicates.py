@@ -10,16 +10,16 @@ its whole word sequence. Documents are linked when their sets' Jaccard similarit
     shared postings has no partner.
 3.  Two nodes that agree in 32 coordinates meet in the rarest postings of each (prefix filter). The
     common ones, which a passage found in many documents causes, are skipped.
-4.  Under each posting one node at a time, the centre, is compared with those not yet connected to it:
-    first by agreeing coordinates, then by the full shingle sets. A group of n near copies costs
-    about n comparisons instead of n * n, and no link between two components is lost, as a posting
-    is done only when its nodes are connected or all of them have been compared.
+4.  Under each posting the node whose postings are most common, usually the text that the others were
+    copied from, is compared with all others: first by agreeing coordinates, then by the full shingle
+    sets. That connects most of a group of n near copies with n comparisons.
+5.  Postings whose nodes aren't all connected by then join their nodes into clusters. All nodes of a
+    cluster are compared by their full sets, in blocks of limited size spread over tasks, so no link
+    between two components is lost. Each block returns one link for each two components it connects.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,8 +34,9 @@ WIDTH = 5
 SIMILAR_PERCENT = 75
 COORDINATES = 64
 MIN_AGREEING = 32
-#: After the first round, postings of up to this many nodes have all their open pairs compared at once.
-SMALL_POSTING = 64
+#: Nodes and shingles that a task compares at once.
+BLOCK_NODES = 500
+BLOCK_SHINGLES = 8192
 #: Rows of up to two numbers that may be broadcast.
 NARROW_ROWS = 1_000_000
 
@@ -96,7 +97,7 @@ def set_texts(texts: pa.Array) -> pa.StructArray:
 
 
 def _candidate_postings(nodes: DataFrame) -> DataFrame:
-    """(posting, node) for the rarest postings of each node that can have a partner."""
+    """(posting, node, weight) for the rarest postings of each node that can have a partner."""
     postings = nodes.select("node", F.posexplode("signature").alias("k", "value")).select(
         "node", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value").cast("long") + 2 ** 31).alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("n")).filter("n > 1")
@@ -104,8 +105,8 @@ def _candidate_postings(nodes: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("own")))
     size = F.size("own")
     return (ranked.filter(size >= MIN_AGREEING)
-            .select("node", F.explode(F.slice("own", F.lit(1), size - MIN_AGREEING + 1)).alias("own"))
-            .select("node", F.col("own.posting").alias("posting")))
+            .select("node", F.aggregate("own.n", F.lit(0).cast("bigint"), lambda t, n: t + n).alias("weight"),
+                    F.explode(F.slice("own.posting", F.lit(1), size - MIN_AGREEING + 1)).alias("posting")))
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -121,43 +122,66 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * common >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _components(nodes: DataFrame, docs: DataFrame) -> DataFrame | None:
-    """(node, component) of all nodes with a link; None if there is none."""
+def _components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, component) of all nodes with a link."""
     postings = stored(_candidate_postings(nodes), "postings")
     wanted = stored(postings.select("node").distinct().join(nodes.select("node", "doc_id"), "node"), "candidates")
     texts = join_counted(docs, wanted.select("doc_id").distinct(), ["doc_id"], "left_semi", NARROW_ROWS)
     sets = texts.select(text_column(set_texts, "struct<node:bigint,shingles:array<bigint>>")("text").alias("s")).select("s.*")
     sets = stored(join_counted(sets, wanted.select("node"), ["node"], "left_semi", NARROW_ROWS).dropDuplicates(["node"]), "shingle_sets")
 
-    links = components = None
-    open_ = postings.withColumn("component", F.col("node"))
-    for step in itertools.count():
-        parts = open_.groupBy("posting", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        centres = stored(parts.groupBy("posting").agg(F.count("*").alias("parts"), F.sum("n").alias("nodes"),
-                                                      F.min(F.struct("n", "node", "component")).alias("centre"))
-                         .filter("parts > 1").select("posting", "nodes", F.col("centre.node").alias("a"), F.col("centre.component").alias("of")), "centres")
-        if step:  # few postings are left; the small ones of these are finished at once
-            small = centres.filter(F.col("nodes") <= SMALL_POSTING).select("posting")
-            centres = centres.filter(F.col("nodes") > SMALL_POSTING)
-            every = open_.join(small, "posting").select("posting", F.col("node").alias("a"), F.col("component").alias("of"))
-            compared = centres.select("posting", "a", "of").union(every)
-        else:
-            compared = centres.select("posting", "a", "of")
-        pairs = stored(open_.join(compared, "posting").filter(F.col("component") != F.col("of"))
-                       .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
-        if not pairs.limit(1).count():
-            return components
-        found = stored(_linked(pairs, nodes, sets), "links")
-        if found.limit(1).count():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-        open_ = (open_.drop("component").join(centres.select("posting", "a"), "posting")
-                 .filter(F.col("node") != F.col("a")).select("posting", "node"))
-        if components is None:
-            open_ = open_.withColumn("component", F.col("node"))
-        else:
-            open_ = open_.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_ = stored(open_, "open_postings")
+    central = postings.groupBy("posting").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    stars = stored(postings.join(central, "posting").filter("node != centre")
+                   .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "pairs")
+    links = stored(_linked(stars, nodes, sets), "links")
+    components = connected_components(links)
+    placed = postings.join(components, "node", "left").select("posting", "node", F.coalesce("component", "node").alias("component"))
+    unsettled = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("a")).filter("low != high")
+    shared = stored(placed.join(unsettled.select("posting", "a"), "posting").select("a", F.col("node").alias("b"), "component").distinct(), "unsettled")
+    clusters = connected_components(shared.select("a", "b"))
+    more = _links_in_clusters(clusters.withColumnRenamed("component", "cluster").join(shared.select(F.col("b").alias("node"), "component").distinct(), "node"), sets)
+    return connected_components(links.union(stored(more, "links")))
+
+
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Whether each set on the left is similar to each on the right; the sets are hashes without repeats."""
+    sizes = [np.array([len(x) for x in side]) for side in (left, right)]
+    flat = np.concatenate([*left, *right])
+    places = np.unique(flat, return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
+    order = np.argsort(places, kind="stable")
+    places, owner = places[order], owner[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(places[-1]) + 1, BLOCK_SHINGLES):
+        a, b = np.searchsorted(places, [low, low + BLOCK_SHINGLES])
+        has = np.zeros((len(left) + len(right), BLOCK_SHINGLES), np.float32)
+        has[owner[a:b], places[a:b] - low] = 1
+        common += has[:len(left)] @ has[len(left):].T
+    return 100 * common >= SIMILAR_PERCENT * (sizes[0][:, None] + sizes[1][None] - common)
+
+
+def _links_in_clusters(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the components of each cluster; members are (node, cluster, component)."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    dealt = (members.join(sizes, "cluster").join(sets, "node")
+             .select("cluster", "node", "component", "shingles", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("cluster", "node", "component", "shingles", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+    def compare(group: pa.Table) -> pa.Table:
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        block, node, component = (group[c].to_numpy() for c in ("block", "node", "component"))
+        sets = np.array([x.values.to_numpy() for c in group["shingles"].chunks for x in c] + [None], object)[:-1]
+        rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        if not len(rows) or not len(columns):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        similar = similar_pairs(list(sets[rows]), list(sets[columns])) & (component[rows][:, None] != component[columns][None])
+        i, j = np.nonzero(similar)
+        i, j = rows[i], columns[j]
+        one = np.unique(np.stack([component[i], component[j]], 1), axis=0, return_index=True)[1]
+        return pa.table({"a": node[i[one]], "b": node[j[one]]})
+
+    return dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,11 +199,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     nodes = stored(signed.filter("node is not null").groupBy("node")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "nodes")
     components = _components(nodes.filter("doc_id is not null"), docs)
-    groups = nodes.select("node", F.col("doc_id").alias("component_id"))
-    if components is not None:
-        groups = groups.join(components, "node", "left")
-        smallest = groups.filter("component is not null").groupBy("component").agg(F.min("component_id").alias("smallest"))
-        groups = groups.join(smallest, "component", "left").select("node", F.coalesce("smallest", "component_id").alias("component_id"))
+    groups = nodes.select("node", F.col("doc_id").alias("component_id")).join(components, "node", "left")
+    smallest = groups.filter("component is not null").groupBy("component").agg(F.min("component_id").alias("smallest"))
+    groups = groups.join(smallest, "component", "left").select("node", F.coalesce("smallest", "component_id").alias("component_id"))
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (signed.drop("signature").join(groups, "node", "left")
             .select("doc_id", "text_key", F.col("n").alias("n_shingles"), component.alias("component_id"),
