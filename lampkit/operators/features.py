@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lampkit.functions.columns import LAMPS_PER_DEVICE, hour, hours_between, weekday
+from lampkit.functions.columns import LAMPS_PER_DEVICE, hour, hours_between, ts_lit, weekday
 from lampkit.operators.readings import eligible_readings, widen_lamps, widened_lamp_names
 from lampkit.operators.sequence import DeviceSequence
 
@@ -215,6 +215,22 @@ def sequence_features(readings: DataFrame, kind: str, window_size: int = WINDOW_
 
 
 def training_rows(readings: DataFrame, as_of: dt.datetime, days: float = 30, min_readings: int = 100,
-                  device_id: str | None = None) -> DataFrame:
-    """The model training set: in-range readings of devices with enough of them."""
-    return eligible_readings(readings, as_of - dt.timedelta(days=days), as_of, min_readings, device_id)
+                  device_id: str | None = None, start: dt.datetime | None = None,
+                  end: dt.datetime | None = None) -> DataFrame:
+    """The model training set: in-range readings of devices with enough of them.
+
+    The range is the ``days`` before ``as_of`` unless ``start`` or ``end`` is given.
+    """
+    return eligible_readings(readings, start or as_of - dt.timedelta(days=days), end or as_of, min_readings, device_id)
+
+
+def training_matrix(readings: DataFrame, as_of: dt.datetime, days: float = 30, min_readings: int = 100) -> DataFrame:
+    """Feature vectors and failure labels of the training set.
+
+    Features are built from each device's whole history and the range is cut afterwards, so a
+    reading has the same vector in training as when it is scored.
+    """
+    start = as_of - dt.timedelta(days=days)
+    devices = training_rows(readings, as_of, days, min_readings).select("device_id").distinct()
+    return (feature_matrix(readings, target="failure").where(F.col("timestamp").between(ts_lit(start), ts_lit(as_of)))
+            .join(devices, "device_id", "left_semi"))

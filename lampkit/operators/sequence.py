@@ -12,14 +12,15 @@ would serialise the whole job.
    the devices with more than ``rows_per_segment`` rows. There are at most
    ``total_rows / rows_per_segment`` of them, so the list is small by construction; it is
    the only thing brought to the Spark driver. Without such devices the plan is a plain window.
-2. Hot devices are cut into time segments whose width is chosen from their timestamp
-   percentiles so that a segment holds about ``rows_per_segment`` rows.
+2. The rows of hot devices are range-partitioned by device and order columns. Spark samples the
+   rows for the cuts, so a segment holds about ``rows_per_segment`` rows also where many share a
+   timestamp or a clock jumps. The segmented rows are stored once, as all later steps read them.
 3. Each segment receives a *halo*: the last ``before`` rows of each of the ``before``
    preceding non-empty segments (and the first ``after`` rows of the following ones), which
    always contains the rows immediately around the segment. Those rows are found with a
    per-segment ``row_number() <= k`` filter, planned as a group limit before the shuffle.
 4. Running sums get one *carry* row per segment holding the total of all earlier segments,
-   and per-device minimums are joined from a per-device aggregate.
+   and the minimums of the hot devices are joined by broadcast.
 
 Window expressions are then evaluated over ``partitionBy(device, segment)`` and the halo and
 carry rows are dropped. The result equals the plain per-device window for any segmentation,
@@ -33,7 +34,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lampkit.functions.columns import epoch_seconds
+from lampkit.session import new_version_path
 
 #: Rows per segment before a device is split. Chosen so one task's sort stays in memory.
 DEFAULT_ROWS_PER_SEGMENT = 4_000_000
@@ -77,55 +78,36 @@ class DeviceSequence:
 
     # -- finding and splitting hot devices ----------------------------------------------------
 
-    def _order_value(self) -> Column:
-        # Segments are ranges of the first order column: seconds for a timestamp, else its value.
-        first = self.order[0]
-        if self.df.schema[first].dataType.typeName().startswith("timestamp"):
-            return epoch_seconds(first)
-        return F.col(first).cast("long")
-
-    def _key_type(self) -> str:
-        return self.df.schema[self.key].dataType.simpleString()
-
     def _hot_devices(self) -> DataFrame | None:
-        """``(key, _width)`` for devices above the limit, or None when there are none."""
+        """The devices above the limit with their row counts, or None when there are none."""
         counts = self.df.groupBy(self.key).agg(F.count(F.lit(1)).alias("_n"))
         # At most total_rows / limit rows, so collecting the list is bounded.
         hot = counts.where(F.col("_n") > self.limit).collect()
         if not hot:
             return None
-        spark = self.df.sparkSession
-        hot_df = spark.createDataFrame([(r[self.key], r["_n"]) for r in hot], f"{self.key} {self._key_type()}, _n long")
-        secs = self._order_value()
-        stats = (self.df.join(F.broadcast(hot_df.select(self.key)), self.key, "left_semi")
-                 .groupBy(self.key)
-                 .agg(F.percentile_approx(secs, F.array(F.lit(0.01), F.lit(0.99)), 1000).alias("_q"))
-                 .join(hot_df, self.key))
-        span = (F.col("_q")[1] - F.col("_q")[0]).cast("double")
-        width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(self.limit)) / F.col("_n")))
-        rows = stats.select(self.key, width.cast("long").alias("_width")).collect()
-        return spark.createDataFrame([(r[self.key], r["_width"]) for r in rows],
-                                     f"{self.key} {self._key_type()}, _width long")
-
-    def _segmented(self) -> DataFrame:
-        secs = self._order_value()
-        return (self.df.join(F.broadcast(self.hot), self.key, "left")
-                .withColumn(SEG, F.when(F.col("_width").isNull(), F.lit(0).cast("long"))
-                            .otherwise(F.floor(secs / F.col("_width")).cast("long")))
-                .withColumn("_hot", F.col("_width").isNotNull())
-                .drop("_width"))
+        self.segments = sum(-(-r["_n"] // self.limit) for r in hot)
+        kind = self.df.schema[self.key].dataType.simpleString()
+        return F.broadcast(self.df.sparkSession.createDataFrame([(r[self.key],) for r in hot], f"{self.key} {kind}"))
+
+    def _hot_rows(self) -> DataFrame:
+        rows = (self.df.join(self.hot, self.key, "left_semi").repartitionByRange(self.segments, self.key, *self.order)
+                .withColumn(SEG, F.spark_partition_id().cast("long")).withColumn("_hot", F.lit(True)))
+        path = new_version_path(self.df.sparkSession, "device_segments")
+        rows.write.parquet(path)
+        return self.df.sparkSession.read.schema(rows.schema).parquet(path)
 
     def framed(self) -> DataFrame:
         """Own rows plus halo and carry rows, each tagged with :data:`SEG` and :data:`KIND`."""
         if self.hot is None:
             return self.df.withColumn(SEG, F.lit(0).cast("long")).withColumn(KIND, F.lit(_OWN))
-        seg = self._segmented()
+        hot_rows = self._hot_rows()
+        others = (self.df.join(self.hot, self.key, "left_anti")
+                  .withColumn(SEG, F.lit(0).cast("long")).withColumn("_hot", F.lit(False)))
         if self.minimum:
-            mins = self.df.groupBy(self.key).agg(*[F.min(c).alias(f"_min_{i}") for i, c in enumerate(self.minimum)])
-            seg = seg.join(mins, self.key, "left")
-        parts = [seg.withColumn(KIND, F.lit(_OWN))]
+            mins = hot_rows.groupBy(self.key).agg(*[F.min(c).alias(f"_min_{i}") for i, c in enumerate(self.minimum)])
+            hot_rows = hot_rows.join(F.broadcast(mins), self.key)
+        parts = [x.withColumn(KIND, F.lit(_OWN)) for x in (hot_rows, others)]
         if self.before or self.after or self.carry:
-            hot_rows = seg.where(F.col("_hot"))
             segments = hot_rows.groupBy(self.key, SEG).agg(
                 *[F.sum(F.col(c)).alias(f"_tot_{i}") for i, c in enumerate(self.carry)],
                 F.count(F.lit(1)).alias("_rows"))
@@ -180,9 +162,8 @@ class DeviceSequence:
         """The device's minimum of ``column`` over all its rows."""
         if column not in self.minimum:
             raise ValueError(f"declare {column!r} in minimum= to take its device minimum")
-        if self.hot is None:
-            return F.min(column).over(Window.partitionBy(self.key, SEG))
-        return F.col(f"_min_{self.minimum.index(column)}")
+        own = F.min(column).over(Window.partitionBy(self.key, SEG))
+        return own if self.hot is None else F.coalesce(F.col(f"_min_{self.minimum.index(column)}"), own)
 
     def apply(self, columns: Callable[[WindowSpec], dict[str, Column]] | dict[str, Column]) -> DataFrame:
         """Add window columns, computed over the segmented input, to the original rows."""

@@ -438,9 +438,10 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_training_dataset(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
                              days: float = 30, min_readings: int = 100, device_id: str | None = None,
-                             path: str | None = None) -> DataFrame:
+                             path: str | None = None, start: dt.datetime | None = None,
+                             end: dt.datetime | None = None) -> DataFrame:
     """Collect the training set, write it as CSV and return it as read back from the file."""
-    data = training_csv.training_dataset(_readings(spark, tables_dir), as_of, days, min_readings, device_id)
+    data = training_csv.training_dataset(_readings(spark, tables_dir), as_of, days, min_readings, device_id, start, end)
     target = path or new_version_path(spark, "training_csv")
     if not training_csv.export_training_csv(data, target):
         log.info("training set is empty; nothing written")
@@ -476,13 +477,13 @@ def _training_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime,
     """
     if csv_path:
         base = readings_from(training_csv.read_training_csv(spark, csv_path))
-    else:
-        base = features.training_rows(_readings(spark, tables_dir), as_of, days, min_readings)
-    return features.feature_matrix(base, target="failure")
+        return features.feature_matrix(base, target="failure")
+    return features.training_matrix(_readings(spark, tables_dir), as_of, days, min_readings)
 
 
 def _fit_failure(spark: SparkSession, rows: DataFrame, test_size: float, seed: int):
-    rows = rows.persist()
+    own = not rows.is_cached  # a caller that cached the rows uses them again
+    rows = rows.persist() if own else rows
     parts = split.stratified_split(rows, "target_failure", "reading_id", test_size, seed).persist()
     model = failure.train(parts.where(F.col("split") == "train"), features.FEATURE_COLUMNS,
                           label="target_failure", seed=seed)
@@ -491,7 +492,8 @@ def _fit_failure(spark: SparkSession, rows: DataFrame, test_size: float, seed: i
     metrics = failure.evaluate(parts.where(F.col("split") == "test"), model, label="target_failure")
     counts = {r["split"]: r["count"] for r in parts.groupBy("split").count().collect()}
     parts.unpersist()
-    rows.unpersist()
+    if own:
+        rows.unpersist()
     return path, metrics, counts
 
 

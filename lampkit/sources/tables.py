@@ -16,13 +16,15 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one stored table, projected to its declared columns and types.
 
-    The scan is lazy, so column pruning and filters still reach the Parquet reader.
+    The scan is lazy, so column pruning and filters still reach the Parquet reader. A readings store
+    partitioned by ``date`` keeps that column, so that time bounds prune its folders.
     """
     df = spark.read.parquet(table_path(base, name))
     schema = schemas.TABLES.get(name)
     if schema is None:
         return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    partition = ["date"] if name == "readings" and "date" in df.columns else []
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] + partition)
 
 
 def write_snapshot(df: DataFrame, spark: SparkSession, table: str, path: str | None = None) -> str:
