@@ -338,6 +338,10 @@ def alert_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts_ops.alert_resolution_times(_table(spark, tables_dir, "alerts"))
 
 
+def alert_backlog_by_day(spark: SparkSession, tables_dir: str, end_date: dt.date = dt.date(2025, 5, 30)) -> DataFrame:
+    return alerts_ops.alert_backlog_by_day(_table(spark, tables_dir, "alerts"), end_date)
+
+
 def fault_hotspots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF, days: float = 30,
                    k: int = 20) -> DataFrame:
     return alerts_ops.fault_hotspots(_table(spark, tables_dir, "alerts"), _table(spark, tables_dir, "devices"), as_of,
