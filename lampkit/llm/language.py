@@ -36,15 +36,60 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class Pieces:
+    """Pieces of a vocabulary and their numbers, found at all places of many words at once."""
+
+    def __init__(self, numbers: dict[str, int]):
+        self.size = len(numbers)
+        self.longest = max(map(len, numbers), default=1)
+        hashes = np.array([self._hash(np.array([ord(c) for c in p], np.uint64)) for p in numbers], np.uint64)
+        order = np.argsort(hashes)
+        self._hashes, self._numbers = hashes[order], np.array(list(numbers.values()), np.int64)[order]
+        self._maybe = np.zeros(1 << 20, bool)
+        self._maybe[self._slots(hashes)] = True
+
+    @staticmethod
+    def _longer(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        return (hashes + letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(44)).astype(np.int64)
+
+    def _hash(self, letters: np.ndarray) -> np.uint64:
+        found = np.zeros(1, np.uint64)
+        for i in range(len(letters)):
+            found = self._longer(found, letters[i:i + 1])
+        return found[0]
+
+    def find(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, length, number) of each piece; ``left`` counts the letters from each place to its word's end.
+
+        A single letter that is no piece has number 0.
+        """
+        found, at = [], np.arange(len(letters))
+        letters, hashes = letters.astype(np.uint64), np.zeros(len(letters), np.uint64)
+        for length in range(1, self.longest + 1):
+            inside = left[at] >= length
+            at, hashes = at[inside], hashes[inside]
+            hashes = self._longer(hashes, letters[at + length - 1])
+            number, maybe = np.zeros(len(at), np.int64), np.flatnonzero(self._maybe[self._slots(hashes)])
+            place = np.minimum(np.searchsorted(self._hashes, hashes[maybe]), self.size - 1)
+            number[maybe] = np.where(self._hashes[place] == hashes[maybe], self._numbers[place], 0)
+            kept = slice(None) if length == 1 else np.flatnonzero(number)
+            found.append((at[kept], np.full(len(at[kept]), length), number[kept]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 @lru_cache(maxsize=2)
-def load_pieces(path: str) -> dict[str, int]:
+def load_pieces(path: str) -> Pieces:
     """The vocabulary's lower-case letter pieces, numbered from 1; 0 is any other single letter."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     letters = sorted({p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and (p.replace(_MARK, "", 1) or "a").isalpha()})
-    return {p: i + 1 for i, p in enumerate(letters)}
+    return Pieces({p: i + 1 for i, p in enumerate(letters)})
 
 
 def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -53,24 +98,20 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return split_words(letters)
 
 
-def _parts(word: str) -> list[str]:
-    word = _MARK + word
-    return [word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+def _arcs(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Arcs of all words' parts, the size of each part and the first part of each word.
 
-
-def _arcs(words: list[str], pieces: dict[str, int]) -> np.ndarray:
-    """(end, word, start, piece) of each piece in each word, in order of end and word."""
-    found = []
-    for w, word in enumerate(words):
-        size = len(word)
-        for start in range(size):
-            found.append((start + 1, w, start, pieces.get(word[start], 0)))
-            for end in range(start + 2, min(size, start + LONGEST_PIECE) + 1):
-                piece = pieces.get(word[start:end])
-                if piece is not None:
-                    found.append((end, w, start, piece))
-    arcs = np.array(found, np.int64).reshape(-1, 4).T
-    return arcs[:, np.argsort(arcs[0] * len(words) + arcs[1], kind="stable")]
+    An arc is (end, part, start, piece); they are in order of end and part.
+    """
+    letters = np.frombuffer((_MARK + _MARK.join(words)).encode("utf-32-le"), np.uint32)
+    starts = np.flatnonzero(letters == ord(_MARK))
+    place = (np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))) % LONGEST_WORD
+    firsts = np.flatnonzero(place == 0)
+    sizes = np.diff(firsts, append=len(letters))
+    part = np.repeat(np.arange(len(firsts)), sizes)
+    start, length, piece = pieces.find(letters, sizes[part] - place)
+    arcs = np.stack([place[start] + length, part[start], place[start], piece])
+    return arcs[:, np.argsort(arcs[0] * len(firsts) + arcs[1], kind="stable")], sizes, np.searchsorted(firsts, starts)
 
 
 def _forward(arcs: np.ndarray, n: int, chances: np.ndarray) -> np.ndarray:
@@ -86,29 +127,23 @@ def _forward(arcs: np.ndarray, n: int, chances: np.ndarray) -> np.ndarray:
     return total
 
 
-def word_scores(words: list[str], pieces: dict[str, int], chances: np.ndarray) -> np.ndarray:
+def word_scores(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language."""
-    parts = [_parts(w) for w in words]
-    flat = [p for ps in parts for p in ps]
-    sizes = np.array([len(p) for p in flat])
-    logs = np.log(_forward(_arcs(flat, pieces), len(flat), chances)[np.arange(len(flat)), sizes])
-    return np.add.reduceat(logs, np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]]))
+    arcs, sizes, firsts = _arcs(words, pieces)
+    return np.add.reduceat(np.log(_forward(arcs, len(sizes), chances)[np.arange(len(sizes)), sizes]), firsts)
 
 
-def expected_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int]) -> np.ndarray:
+def expected_pieces(words: list[str], counts: np.ndarray, pieces: Pieces) -> np.ndarray:
     """(piece, language): expected counts of pieces in words that occur ``counts`` (word, language) times."""
-    parts = [_parts(w) for w in words]
-    flat = [p for ps in parts for p in ps]
-    counts = np.repeat(counts, [len(p) for p in parts], axis=0)
-    sizes = np.array([len(p) for p in flat])
-    arcs = _arcs(flat, pieces)
-    same = np.full((len(pieces) + 1, 1), 1.0 / len(pieces))
-    before = _forward(arcs, len(flat), same)[..., 0]
+    arcs, sizes, firsts = _arcs(words, pieces)
+    counts = np.repeat(counts, np.diff(firsts, append=len(sizes)), axis=0)
+    same = np.full((pieces.size + 1, 1), 1.0 / pieces.size)
+    before = _forward(arcs, len(sizes), same)[..., 0]
     turned = np.stack([sizes[arcs[1]] - arcs[2], arcs[1], sizes[arcs[1]] - arcs[0], arcs[3]])
-    after = _forward(turned[:, np.argsort(turned[0] * len(flat) + turned[1], kind="stable")], len(flat), same)[..., 0]
+    after = _forward(turned[:, np.argsort(turned[0] * len(sizes) + turned[1], kind="stable")], len(sizes), same)[..., 0]
     end, w, start, piece = arcs
     share = before[w, start] * same[0, 0] * after[w, sizes[w] - end] / before[w, sizes[w]]
-    return np.stack([np.bincount(piece, share * counts[w, k], len(pieces) + 1) for k in range(counts.shape[1])], 1)
+    return np.stack([np.bincount(piece, share * counts[w, k], pieces.size + 1) for k in range(counts.shape[1])], 1)
 
 
 @dataclass
@@ -133,7 +168,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", vocabulary: s
             words, langs = (table[c].combine_chunks().dictionary_encode() for c in ("word", "lang"))
             counts = np.zeros((len(words.dictionary), len(langs.dictionary)))
             counts[words.indices.to_numpy(), langs.indices.to_numpy()] = table["n_sum"].to_numpy()
-            words, total = words.dictionary.to_pylist(), np.zeros((len(pieces) + 1, counts.shape[1]))
+            words, total = words.dictionary.to_pylist(), np.zeros((pieces.size + 1, counts.shape[1]))
             for i in range(0, len(words), 20_000):
                 total += expected_pieces(words[i:i + 20_000], counts[i:i + 20_000], pieces)
             piece, k = np.nonzero(total)
@@ -159,7 +194,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", vocabulary: s
     found = (docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().mapInArrow(count, "lang string, piece bigint, n double")
              .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(found.lang.unique())
-    counts = np.full((len(load_pieces(path)) + 1, len(languages)), SMOOTHING)
+    counts = np.full((load_pieces(path).size + 1, len(languages)), SMOOTHING)
     counts[found.piece.to_numpy(int), np.searchsorted(languages, found.lang.to_numpy(str)) if len(found) else []] += found.n.to_numpy(float)
     return LanguageModel(languages, (counts / counts.sum(0)).astype(np.float32), path)
 
