@@ -12,8 +12,11 @@ from __future__ import annotations
 import re
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +49,14 @@ class _Element:
 
 
 class PageReader(HTMLParser):
-    """Reads one page into blocks of text and, on the way, the hashes of its block elements."""
+    """Reads one page into blocks of text and, on the way, the hashes and places of its block elements."""
 
-    def __init__(self, template: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.template = template
         self.open = [_Element("", False, 0, 0)]
         self.line: list[str] = []
         self.blocks: list[tuple[int, str]] = []
-        self.hashes: set[int] = set()
+        self.subtrees: list[tuple[int, int, int]] = []
         self.areas = {0}
 
     def _end_block(self) -> None:
@@ -120,13 +122,17 @@ class PageReader(HTMLParser):
             self.open[-1].parts.append(own if e.tag not in BLOCKS else blake2b(own.encode("utf-8", "replace"), digest_size=8).hexdigest())
             fixed = e.tag in ("html", "body", "main", "article") or (e.area == 2 and e.tag in PARAGRAPHS)
             if e.tag in BLOCKS and not fixed and len(self.blocks) > e.first:
-                mark = int(self.open[-1].parts[-1], 16) - (1 << 63)
-                self.hashes.add(mark)
-                if mark in self.template:
-                    del self.blocks[e.first:]
+                self.subtrees.append((int(self.open[-1].parts[-1], 16) - (1 << 63), e.first, len(self.blocks)))
 
-    def read(self, html: str) -> list[str]:
-        """The main text's blocks: of articles if the page has any, else of its main part, else of all."""
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't needed."""
+        return j
+
+    def read(self, html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+        """The main text's blocks, and (hash, first block, end) of the subtrees.
+
+        The blocks are those of articles if the page has any, else of its main part, else all.
+        """
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"</?[A-Za-z]|<!|<$", html[cut:]):
             html = html[:cut]  # the page ends within a tag
@@ -135,7 +141,8 @@ class PageReader(HTMLParser):
         self._end_block()
         self._close(1)
         area = max(self.areas)
-        return [text for a, text in self.blocks if a == area]
+        places = list(accumulate((a == area for a, _ in self.blocks), initial=0))
+        return [text for a, text in self.blocks if a == area], [(h, places[first], places[end]) for h, first, end in self.subtrees]
 
 
 def host_of(url: Column) -> Column:
@@ -143,27 +150,28 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1), F.lit(""))
 
 
-def _subtrees(pages: pa.Array) -> pa.Array:
-    """A hash of each page's main text, and the hashes of its subtrees."""
+_READ = pa.struct([("page", pa.int64()), ("blocks", pa.list_(pa.string())), ("subtrees", pa.list_(pa.int64())),
+                   ("firsts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
+
+
+def read_pages(pages: pa.Array) -> pa.Array:
+    """A hash of each page's main text, its blocks, and the hashes and places of its subtrees."""
     rows = []
     for html in pages.to_pylist():
-        reader = PageReader()
-        text = "\n".join(reader.read(html or ""))
-        rows.append({"page": int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True), "subtrees": list(reader.hashes)})
-    return pa.array(rows, pa.struct([("page", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
+        blocks, subtrees = PageReader().read(html or "")
+        blocks = [b.encode("utf-8", "replace") for b in blocks]
+        hashes, firsts, ends = zip(*subtrees, strict=True) if subtrees else ((), (), ())
+        rows.append({"page": int.from_bytes(blake2b(b"\n".join(blocks), digest_size=8).digest(), "big", signed=True),
+                     "blocks": blocks, "subtrees": hashes, "firsts": firsts, "ends": ends})
+    return pa.array(rows, _READ)
 
 
-def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, template): the hashes of the subtrees that recur on a host's pages.
+def site_templates(found: DataFrame) -> DataFrame:
+    """(host, template): the hashes of the subtrees that recur on a host's pages (host, page, subtrees).
 
     Pages with the same main text count once. A host's list is short: as each hash is on a fixed share
     of the pages, there are at most as many as a few pages have subtrees.
     """
-    def subtrees(pages: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_subtrees(x) for x in slices(pages)] or [_subtrees(pages)])
-
-    read = F.arrow_udf(subtrees, "struct<page:bigint,subtrees:array<bigint>>").asNondeterministic()
-    found = stored(pages.select(host_of(F.col(url)).alias("host"), read(F.col(html)).alias("s")).select("host", "s.*"), "page_subtrees")
     hosts = found.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     counts = (found.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
               .groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= TEMPLATE_PAGES))
@@ -171,22 +179,32 @@ def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
                   .groupBy("host").agg(F.collect_list("subtree").alias("template")), "site_templates")
 
 
+def without_template(blocks: pa.Array, subtrees: pa.Array, firsts: pa.Array, ends: pa.Array, templates: pa.Array) -> pa.Array:
+    """Each page's blocks as one text, less those in a subtree of the template."""
+    bounds, places, known = (x.offsets.to_numpy() for x in (blocks, subtrees, templates))
+    hashes, firsts, ends, template = (x.values.to_numpy() for x in (subtrees, firsts, ends, templates))
+    kept = np.ones(len(blocks.values), bool)
+    for i in range(len(blocks)):
+        a, b = places[i], places[i + 1]
+        for k in a + np.flatnonzero(np.isin(hashes[a:b], template[known[i]:known[i + 1]])):
+            kept[bounds[i] + firsts[k]:bounds[i] + ends[k]] = False
+    left = np.concatenate([[0], np.cumsum(kept)])[bounds].astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(left, blocks.values.filter(pa.array(kept))), "\n\n")
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Add ``main_text``: the page's blocks in order, joined by an empty line.
+    """The pages with ``main_text``, their blocks in order joined by an empty line, in place of the html.
 
     A null or empty page has an empty text; pages without an address share one host. Other columns stay;
-    one named ``main_text`` is replaced.
+    one named ``main_text`` is replaced. Each page is parsed once.
     """
-    def texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
-        known: dict[tuple, frozenset[int]] = {}
-        out = []
-        for page, template in zip(pages, templates, strict=True):
-            key = tuple(template.as_py() or ())
-            out.append("\n\n".join(PageReader(known.setdefault(key, frozenset(key))).read(page.as_py() or "")))
-        return pa.array(out, pa.string())
-
-    kept = [c for c in pages.columns if c != "main_text"]
-    boxed = pages.select(F.struct(*kept).alias("_page"), host_of(F.col(url)).alias("host"), F.col(html).alias("_html"))
-    text = F.arrow_udf(texts, "string").asNondeterministic()
-    return (join_counted(boxed, site_templates(pages, url, html), ["host"])
-            .select("_page", text("_html", "template").alias("main_text")).select("_page.*", "main_text"))
+    def read(pages: pa.Array) -> pa.Array:
+        return pa.concat_arrays([read_pages(x) for x in slices(pages)] or [read_pages(pages)])
+
+    kept = [c for c in pages.columns if c not in ("main_text", html)]
+    reader = F.arrow_udf(read, "struct<page:bigint,blocks:array<string>,subtrees:array<bigint>,firsts:array<int>,ends:array<int>>").asNondeterministic()
+    found = stored(pages.select(F.struct(*kept).alias("_page"), host_of(F.col(url)).alias("host"), reader(F.col(html)).alias("s"))
+                   .select("_page", "host", "s.*"), "page_blocks")
+    template = F.coalesce("template", F.array().cast("array<bigint>"))
+    text = F.arrow_udf(without_template, "string")("blocks", "subtrees", "firsts", "ends", template)
+    return join_counted(found, site_templates(found), ["host"]).select("_page.*", text.alias("main_text"))

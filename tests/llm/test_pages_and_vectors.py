@@ -17,7 +17,7 @@ from lampkit.llm import main_text, neighbours
     ("<article><p>cut &am", ["cut &am"]), ("<article><p>cut</p></arti", ["cut"]),
 ])
 def test_blocks_of_a_page(html, expected):
-    assert main_text.PageReader().read(html) == expected
+    assert main_text.PageReader().read(html)[0] == expected
 
 
 def test_recurring_subtrees_are_template(spark):
