@@ -1,32 +1,32 @@
 """Text probabilities from a word-pair model with Katz backoff.
 
-Word and pair counts over all training texts are kept as tables. Good-Turing discounts lower the small
-counts. A pair that the model has takes its own discounted share of its first word; what these leave of
-that word is spread over all other words in proportion to their own probabilities, with a weight that
-makes each word's followers sum to exactly one. A word never seen takes what the discounts leave of all
-words.
-
-The model has pairs of frequent words: those that make up a fixed share of all tokens, and so at most a
-fixed number at any corpus size. These tables are broadcast. All rarer words, whatever their number, are
-looked up by a join with the word table; as each is rare, no key of that join is large.
+Counts of all words and of all pairs of neighbouring words in the training texts are kept as tables.
+Good-Turing discounts lower the small counts. A pair that was seen takes its own discounted share of its
+first word; what these leave of that word is spread over all other words in proportion to their own
+probabilities, with a weight that makes each word's followers sum to exactly one. A word never seen takes
+what the discounts leave of all words.
+
+Frequent words and pairs, those that make up a fixed share of all tokens, are at most a fixed number at any
+corpus size and are broadcast. All rarer words and pairs, whatever their number, are looked up by joins with
+the tables; as each is rare, no key of these joins is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampkit.llm.tables import stored
-from lampkit.llm.words import slices, split_words, sums, word_hashes
+from lampkit.llm.words import mixed, slices, split_words, sums, word_hashes
 
-#: Least share of all tokens of a word that is looked up without a join, of a word in a pair, and of a pair.
+#: Least share of all tokens of a word and of a pair that are looked up without a join.
 WORD_SHARE = 2e-6
-PAIR_WORD_SHARE = 1e-5
 PAIR_SHARE = 2e-7
 #: Counts up to this are discounted.
 DISCOUNTED = 5
@@ -64,38 +64,34 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
 
 
-def _summed(keys_of: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the keys that ``keys_of`` finds in texts, added up within the task."""
+def _summed(counts_of: Callable[[pa.Array], tuple[np.ndarray, ...]], names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keys and counts that ``counts_of`` finds in texts, the counts added up within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[tuple[np.ndarray, np.ndarray]] = []
+        gathered: list[tuple[np.ndarray, ...]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, n = (np.concatenate(x) for x in zip(*gathered, strict=True))
-            order = np.argsort(keys)
-            firsts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] - 1)) if len(keys) else np.empty(0, np.int64)
-            return keys[order][firsts], np.add.reduceat(n[order], firsts) if len(keys) else n
+        def merged() -> tuple[np.ndarray, ...]:
+            *keys, n = (np.concatenate(x) for x in zip(*gathered, strict=True))
+            if not len(n):
+                return *keys, n
+            order = np.argsort(keys[0] if len(keys) == 1 else mixed(keys[0].view(np.uint64)) + keys[1].view(np.uint64))
+            keys = [k[order] for k in keys]
+            firsts = np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0)))
+            return *(k[firsts] for k in keys), np.add.reduceat(n[order], firsts)
 
         for batch in batches:
             for texts in slices(batch.column(0)):
-                gathered.append(np.unique(keys_of(texts), return_counts=True))
-            if sum(len(k) for k, _ in gathered) > 2 * MOST_GATHERED:
+                gathered.append(counts_of(texts))
+            if sum(len(x[0]) for x in gathered) > 2 * MOST_GATHERED:
                 gathered = [merged()]
                 if len(gathered[0][0]) > MOST_GATHERED:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in gathered[0]], ["key", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in gathered[0]], names)
                     gathered = []
         if gathered:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names)
 
     return run
 
 
-def _table(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their counts, of a table that is known to be short."""
-    found = df.select("key", "n").toArrow()
-    order = np.argsort(found["key"].to_numpy())
-    return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
-
-
 def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Place of each wanted key among the sorted keys; -1 if it isn't there."""
     if not len(keys):
@@ -108,58 +104,92 @@ def _seen(table: DataFrame) -> dict[int, int]:
     return {r.n: r["count"] for r in table.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
 
-def pair_keys(tokens: np.ndarray, bounds: np.ndarray, members: int) -> tuple[np.ndarray, np.ndarray]:
-    """Key and place of each pair of members (numbers from 0 on); ``members`` stands before a text's first token."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[bounds[:-1]] = members
-    at = np.flatnonzero((tokens >= 0) & (before >= 0))
-    return before[at] * members + tokens[at], at
+class PairModel:
+    """Frequent words and pairs with their log probabilities.
 
+    Tables of pairs name a frequent word by its place from 1 on, the start of a text by the next number, and
+    any other word by its hash.
+    """
 
-class PairModel:
-    """Frequent words and pairs with their log probabilities; ``members`` are the words that pairs are made of."""
-
-    def __init__(self, words, counts, total, distinct, word_factors, pairs=None, pair_counts=None, pair_factors=None, texts=0):
-        self.words, self.counts, self.total, self.distinct = words, counts, total, distinct
-        self.word_factors = word_factors
-        self.members = words[counts >= PAIR_WORD_SHARE * total]
-        if pairs is None:
-            return
-        n = len(self.members)
-        own = np.append(counts[counts >= PAIR_WORD_SHARE * total], texts)  # the last stands for the start of a text
-        first, second = pairs // max(n, 1), pairs % max(n, 1)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, texts: int, word_factors: np.ndarray):
+        self.words, self.counts, self.total, self.distinct, self.word_factors = words, counts, total, distinct, word_factors
+        self.own = np.append(counts, texts)  # the last stands for the start of a text
+        self.single = np.log10(discounted(counts, word_factors) / (total + 1))
+
+    def add_pairs(self, firsts: pa.Table, pairs: pa.Table, factors: np.ndarray) -> None:
+        """Take the backoff weights of frequent words and the counts of frequent pairs."""
+        self.backoff = np.zeros(len(self.own))
+        self.backoff[firsts["first"].to_numpy() - 1] = firsts["backoff"].to_numpy()
+        first, second, n = (pairs[c].to_numpy() for c in ("first", "second", "n"))
+        keys = (first - 1) * len(self.words) + second - 1
+        order = np.argsort(keys)
+        self.pairs, first, second = keys[order], first[order] - 1, second[order] - 1
         # One occurrence of each first word is set aside, so that something is left for other followers.
-        share = discounted(pair_counts, pair_factors) / (own[first] + 1)
-        single = discounted(own[:-1], word_factors) / (total + 1)
-        left = 1 - np.bincount(first, share, n + 1)
-        self.backoff = np.log10(left / (1 - np.bincount(first, single[second], n + 1)))
-        self.pairs = pairs
-        self.gain = np.log10(share) - self.backoff[first] - np.log10(single[second])
+        share = discounted(n[order], factors) / (self.own[first] + 1)
+        self.gain = np.log10(share) - self.backoff[first] - self.single[second]
+
+    def neighbours(self, hashes: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Names of the distinct tokens and of a text's start, and for each token the places of the one before and its own."""
+        place = _places(self.words, hashes)
+        before = np.empty_like(tokens)
+        before[1:] = tokens[:-1]
+        before[bounds[:-1]] = len(hashes)
+        return np.append(np.where(place >= 0, place + 1, hashes), len(self.own)), before, tokens
+
+    def frequent(self, name: str) -> Column:
+        return F.col(name).between(1, len(self.own))
 
 
-def train(texts: DataFrame) -> tuple[PairModel, DataFrame]:
-    """The model of the column ``text``, and the table of all words (key, n)."""
-    def word_keys(texts: pa.Array) -> np.ndarray:
+def _looked_up(rows: DataFrame, on: str, model: PairModel, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """Left join on a word's name: frequent words with a broadcast table, all others with a shuffled one."""
+    few = model.frequent(on)
+    return rows.filter(few).join(F.broadcast(frequent), on, "left").unionByName(rows.filter(~few).join(rare, on, "left"))
+
+
+def train(texts: DataFrame) -> tuple[PairModel, DataFrame, DataFrame, DataFrame, list[float]]:
+    """The model of the column ``text``, and its tables.
+
+    These are all words (key, n), all pairs (first, second, n), the first words of pairs (first, own, backoff),
+    and the discounts of pairs.
+    """
+    def word_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
         hashes, tokens, _ = text_tokens(texts)
-        return hashes[tokens]
+        n = np.bincount(tokens, minlength=len(hashes))
+        return hashes[n > 0], n[n > 0]
 
-    words = stored(texts.mapInArrow(_summed(word_keys), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    words = stored(texts.mapInArrow(_summed(word_counts, ["key", "n"]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words", large=True)
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct"),
                       F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0)).alias("texts")).first()
-    keys, counts = _table(words.filter(F.col("n") >= WORD_SHARE * sizes.total))
-    factors = discounts(_seen(words))
-    members = PairModel(keys, counts, sizes.total, sizes.distinct, factors).members
-
-    shared = texts.sparkSession.sparkContext.broadcast(members)
+    found = words.filter(F.col("n") >= WORD_SHARE * sizes.total).toArrow().sort_by("key")
+    model = PairModel(found["key"].to_numpy(), found["n"].to_numpy(), sizes.total, sizes.distinct, sizes.texts, discounts(_seen(words)))
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(model)
 
-    def keys_of_pairs(texts: pa.Array) -> np.ndarray:
+    def pair_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
         hashes, tokens, bounds = text_tokens(texts)
-        return pair_keys(_places(shared.value, hashes)[tokens], bounds, len(shared.value))[0]
-
-    pairs = stored(texts.mapInArrow(_summed(keys_of_pairs), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "word_pairs")
-    frequent = _table(pairs.filter((F.col("n") > 1) & (F.col("n") >= PAIR_SHARE * sizes.total)))
-    return PairModel(keys, counts, sizes.total, sizes.distinct, factors, *frequent, discounts(_seen(pairs)), sizes.texts), words
+        names, before, own = shared.value.neighbours(hashes, tokens, bounds)
+        pairs, n = np.unique(before * len(hashes) + own, return_counts=True)
+        return names[pairs // len(hashes)], names[pairs % len(hashes)], n
+
+    pairs = stored(texts.mapInArrow(_summed(pair_counts, ["first", "second", "n"]), "first bigint, second bigint, n bigint")
+                   .groupBy("first", "second").agg(F.sum("n").alias("n")), "word_pairs", large=True)
+    factors = discounts(_seen(pairs))
+    n, listed = F.col("n"), [float(x) for x in factors]
+    followers = _looked_up(pairs, "second", model, *_chances(spark, model, words, "second"))
+    left = 1 - F.col("held") / (F.col("own") + 1)
+    firsts = stored(followers.groupBy("first").agg(F.sum("n").alias("own"), F.sum(n * _factor(n, listed)).alias("held"), F.sum("chance").alias("taken"))
+                    .select("first", "own", F.log10(left / (1 - F.col("taken"))).alias("backoff")), "first_words", large=True)
+    frequent = pairs.filter(model.frequent("first") & model.frequent("second") & (n >= PAIR_SHARE * sizes.total))
+    model.add_pairs(firsts.filter(model.frequent("first")).toArrow(), frequent.toArrow(), factors)
+    return model, words, pairs, firsts, listed
+
+
+def _chances(spark: SparkSession, model: PairModel, words: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of single words by their names: of the frequent ones, and of all that were seen."""
+    frequent = pa.table({name: np.arange(1, len(model.words) + 1), "chance": 10.0 ** model.single})
+    n = F.col("n")
+    return spark.createDataFrame(frequent), words.select(
+        F.col("key").alias(name), (n * _factor(n, [float(x) for x in model.word_factors]) / F.lit(model.total + 1.0)).alias("chance"))
 
 
 def score_documents(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
@@ -170,8 +200,9 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text") -> DataF
     empty one, which has its end as only token. Other columns stay; those with the added names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    model, words = train(docs.filter(learn).select(F.coalesce(F.col(text), F.lit("")).alias("text")))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model, words, pairs, firsts, pair_factors = train(docs.filter(learn).select(F.coalesce(F.col(text), F.lit("")).alias("text")))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
     total, factors = model.total, [float(x) for x in model.word_factors]
     spread = total + 0.1 * (model.distinct + 1)
     unseen = words.select(F.sum(F.col("n") * (1 - _factor(F.col("n"), factors)))).first()[0] or 0.0
@@ -180,42 +211,55 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text") -> DataF
         m, parts = shared.value, []
         for part in list(slices(texts)) or [texts]:
             hashes, tokens, bounds = text_tokens(part)
-            place = _places(m.words, hashes)
-            counts = np.where(place >= 0, m.counts[place] if len(m.words) else 0, 0)
-            known = place >= 0
-            single = np.log10(np.where(known, discounted(counts, m.word_factors), 1) / (m.total + 1))
-            member = _places(m.members, hashes)[tokens]
-            before = np.full(len(tokens), -1)
-            before[1:] = member[:-1]
-            before[bounds[:-1]] = len(m.members)
-            gain = np.where(before >= 0, m.backoff[before], 0.0)
-            keys, at = pair_keys(member, bounds, len(m.members))
-            hit = _places(m.pairs, keys)
-            gain[at[hit >= 0]] += m.gain[hit[hit >= 0]]
-            base = np.where(known, np.log10((counts + 0.1) / spread), 0)
-            seen = known[tokens]
-            rare = np.flatnonzero(~seen)
-            columns = [np.diff(bounds), sums(seen.astype(np.int64), bounds), sums(base[tokens], bounds),
-                       sums(np.where(seen, single[tokens], 0) + gain, bounds)]
-            rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
+            names, before, own = m.neighbours(hashes, tokens, bounds)
+            few = (names >= 1) & (names <= len(m.own))
+            place = np.where(few, names - 1, 0)
+            base = np.zeros(len(names))
+            base[:-1][few[:-1]] = np.log10((m.counts[place[:-1][few[:-1]]] + 0.1) / spread)
+            # Until a pair is looked up, it has its first word's count as divisor.
+            score = np.where(few, -np.log10(m.own[place] + 1), 0)[before]
+            both = np.flatnonzero(few[before] & few[own])
+            hit = _places(m.pairs, place[before[both]] * len(m.words) + place[own[both]])
+            both, hit = both[hit >= 0], hit[hit >= 0]
+            score[both] = m.backoff[place[before[both]]] + m.single[place[own[both]]] + m.gain[hit]
+            open_ = np.ones(len(tokens), bool)
+            open_[both] = False
+            at = np.flatnonzero(open_)
+            columns = [np.diff(bounds), sums(few[own].astype(np.int64), bounds), sums(base[own], bounds), sums(score, bounds)]
+            rest = pa.StructArray.from_arrays([pa.array(names[before[at]]), pa.array(names[own[at]])], ["first", "second"])
             parts.append(pa.StructArray.from_arrays(
-                [*map(pa.array, columns), pa.ListArray.from_arrays(rare_bounds, pa.array(hashes[tokens[rare]]))],
-                ["n_tokens", "n_known", "base", "score", "rare"]))
+                [*map(pa.array, columns), pa.ListArray.from_arrays(np.searchsorted(at, bounds).astype(np.int32), rest)],
+                ["n_tokens", "n_known", "base", "score", "pairs"]))
         return pa.concat_arrays(parts)
 
-    score = F.arrow_udf(score_frequent, "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>").asNondeterministic()
+    score = F.arrow_udf(score_frequent, "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,pairs:array<struct<first:bigint,second:bigint>>>").asNondeterministic()
     own = [c for c in kept if c != text]
     scored = stored(docs.select(F.struct(F.lit(0).alias("_"), *own).alias("_document"), score(F.col(text)).alias("s"))
-                    .select("_document", "s.*", F.monotonically_increasing_id().alias("_row")), "frequent_scores")
-    rare = scored.select("_row", F.explode("rare").alias("key")).join(words, "key", "left")
-    n = F.coalesce("n", F.lit(0))
-    chance = F.when(n > 0, n * _factor(n, factors)).otherwise(F.lit(1.0 + unseen)) / F.lit(total + 1.0)
-    rest = rare.groupBy("_row").agg(F.count("n").alias("more"), F.sum(F.log10((n + 0.1) / F.lit(spread))).alias("rare_base"),
-                                    F.sum(F.log10(chance)).alias("rare_score"))
-    return scored.join(rest, "_row", "left").select(
+                    .select("_document", "s.*", F.monotonically_increasing_id().alias("_row")), "frequent_scores", large=True)
+    n, none = F.col("n"), F.lit(0.0)
+    rest = scored.select("_row", F.inline("pairs"))
+    # Of pairs that were seen, only the count is needed from here on.
+    found = stored(rest.join(pairs, ["first", "second"], "left").select(
+        "_row", "n", *[F.when(n.isNull(), F.col(c)).alias(c) for c in ("first", "second")]), "pair_scores", large=True)
+    missed = found.filter(n.isNull()).drop("n")
+    weights = firsts.select("first", (F.log10(F.col("own") + 1) + F.col("backoff")).alias("weight"))
+    rare = rest.filter(~model.frequent("second")).select("_row", F.col("second").alias("key")).join(words, "key", "left")
+    count = F.coalesce("n", F.lit(0))
+    divisor = F.when(F.col("key") == END, none).otherwise(F.log10(count + 1))  # nothing follows the end
+    parts = [
+        found.filter(n.isNotNull()).select("_row", F.lit(0).alias("known"), none.alias("base"), F.log10(n * _factor(n, pair_factors)).alias("score")),
+        rare.select("_row", n.isNotNull().cast("int").alias("known"), F.log10((count + 0.1) / F.lit(spread)).alias("base"), (-divisor).alias("score")),
+        _looked_up(missed.select("_row", "first"), "first", model, weights.filter(model.frequent("first")), weights)
+        .select("_row", F.lit(0).alias("known"), none.alias("base"), F.coalesce("weight", none).alias("score")),
+        _looked_up(missed.select("_row", "second"), "second", model, *_chances(spark, model, words, "second"))
+        .select("_row", F.lit(0).alias("known"), none.alias("base"), F.log10(F.coalesce("chance", F.lit((1.0 + unseen) / (total + 1.0)))).alias("score")),
+    ]
+    more = reduce(DataFrame.unionByName, parts).groupBy("_row").agg(
+        F.sum("known").alias("more"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
+    return scored.drop("pairs").join(more, "_row", "left").select(
         *[F.col("_document")[c].alias(c) for c in own], "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", none)).alias("score"))
 
 
 def _factor(n: Column, factors: list[float]) -> Column:
