@@ -24,7 +24,6 @@ from lampkit.llm.words import slices, split_words, text_column
 UNKNOWN = "und"
 #: Longer runs of letters are scored in parts of this length, which keeps products above zero.
 LONGEST_WORD = 32
-LONGEST_PIECE = 8
 #: Added to each piece's count in each language.
 SMOOTHING = 0.1
 #: Word scores that a worker remembers, and different words it gathers before counting their pieces.
@@ -42,11 +41,14 @@ class Pieces:
     def __init__(self, numbers: dict[str, int]):
         self.size = len(numbers)
         self.longest = max(map(len, numbers), default=1)
-        hashes = np.array([self._hash(np.array([ord(c) for c in p], np.uint64)) for p in numbers], np.uint64)
+        beginnings = [self._beginnings(np.array([ord(c) for c in p], np.uint64)) for p in numbers]
+        hashes = np.array([b[-1] for b in beginnings], np.uint64)
         order = np.argsort(hashes)
         self._hashes, self._numbers = hashes[order], np.array(list(numbers.values()), np.int64)[order]
         self._maybe = np.zeros(1 << 20, bool)
         self._maybe[self._slots(hashes)] = True
+        self._leads_on = np.zeros(1 << 20, bool)
+        self._leads_on[self._slots(np.array([h for b in beginnings for h in b[:-1]], np.uint64))] = True
 
     @staticmethod
     def _longer(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -56,11 +58,12 @@ class Pieces:
     def _slots(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(44)).astype(np.int64)
 
-    def _hash(self, letters: np.ndarray) -> np.uint64:
-        found = np.zeros(1, np.uint64)
+    def _beginnings(self, letters: np.ndarray) -> list[np.uint64]:
+        """Hashes of the first letter, the first two and so on; the last is that of the whole piece."""
+        found = [np.zeros(1, np.uint64)]
         for i in range(len(letters)):
-            found = self._longer(found, letters[i:i + 1])
-        return found[0]
+            found.append(self._longer(found[-1], letters[i:i + 1]))
+        return [h[0] for h in found[1:]]
 
     def find(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, length, number) of each piece; ``left`` counts the letters from each place to its word's end.
@@ -73,11 +76,14 @@ class Pieces:
             inside = left[at] >= length
             at, hashes = at[inside], hashes[inside]
             hashes = self._longer(hashes, letters[at + length - 1])
-            number, maybe = np.zeros(len(at), np.int64), np.flatnonzero(self._maybe[self._slots(hashes)])
+            slots = self._slots(hashes)
+            number, maybe = np.zeros(len(at), np.int64), np.flatnonzero(self._maybe[slots])
             place = np.minimum(np.searchsorted(self._hashes, hashes[maybe]), self.size - 1)
             number[maybe] = np.where(self._hashes[place] == hashes[maybe], self._numbers[place], 0)
             kept = slice(None) if length == 1 else np.flatnonzero(number)
             found.append((at[kept], np.full(len(at[kept]), length), number[kept]))
+            longer = self._leads_on[slots]
+            at, hashes = at[longer], hashes[longer]
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -88,7 +94,7 @@ def load_pieces(path: str) -> Pieces:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    letters = sorted({p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and (p.replace(_MARK, "", 1) or "a").isalpha()})
+    letters = sorted({p for p in pieces if p == p.lower() and (p.replace(_MARK, "", 1) or "a").isalpha()})
     return Pieces({p: i + 1 for i, p in enumerate(letters)})
 
 
