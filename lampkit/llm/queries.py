@@ -59,7 +59,7 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
-    """Credentials in every document: counts, digest and list of their places."""
+    """Credentials in every document: counts, digest and list of their places, and who else has them."""
     docs = _table(spark, base, "documents").select("doc_id", "text", "source", F.concat_ws("/", "source", "lang").alias("part"))
     known = F.filter("secrets", lambda s: s["kind"] < 3)
 
@@ -68,6 +68,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 
     return secret_scan.find_secrets(docs, repository="part").select(
         "doc_id", count(0), count(1), count(2), F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"), secret_scan.span_list(F.col("secrets")).alias("spans"),
+        F.transform("secrets", lambda s: F.struct(s["owners"], s["repositories"])).alias("span_counts"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
 
 

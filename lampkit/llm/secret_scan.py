@@ -3,8 +3,8 @@ r"""Credentials in texts, told apart by who else has them.
 Three patterns with a known form are always reported: an assignment to a password-like name, an
 access key id, and a long hexadecimal string. Long mixed strings without such a form are reported
 only if they look live. Every value is hashed and counted over the corpus by distinct owners and
-repositories. A value that many owners have is an example copied from documentation; one that
-stays with one or two owners is taken for live.
+repositories. A value that many owners have, or that stands in many repositories of a few owners, is
+an example copied from documentation; any other is taken for live.
 
 All steps are DataFrame functions. Spans count in code points, the end is exclusive.
 """
@@ -25,8 +25,9 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 MIN_ASSIGNED = 6
-#: A value with this many owners is a copied example.
+#: A value with this many owners, or in this many repositories, is a copied example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 5
 
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint,value_at:bigint,value:bigint>>"
 
@@ -60,9 +61,10 @@ def _spans(text: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "source") -> DataFrame:
-    """Add ``secrets``: an array of (start, kind, end, value_at, live) ordered by start, then kind.
+    """Add ``secrets``: an array of (start, kind, end, value_at, live, owners, repositories) ordered by start, then kind.
 
-    ``kind`` is a position in ``KINDS`` and ``value_at`` where the secret value itself begins. A null
+    ``kind`` is a position in ``KINDS`` and ``value_at`` where the secret value itself begins; ``owners`` and
+    ``repositories`` count who has the value. Repositories of different owners are different ones. A null
     text has no secrets. Rows with a null owner or repository share one. Repeated rows count once
     for each owner and repository. Other columns stay; one named ``secrets`` is replaced.
     """
@@ -74,12 +76,15 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     values = found.select("_content", "owner", "repository", F.explode("values").alias("value"))
     owners = (values.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = owners.filter(F.col("owners") < EXAMPLE_OWNERS).select("value")
-    by_text = stored(values.select("_content", "value").distinct().join(live, "value").groupBy("_content")
-                     .agg(F.collect_list("value").alias("_live")), "live_values")
-    marked = F.transform("_spans", lambda s: F.struct(s["start"], s["kind"], s["end"], s["value_at"],
-                                                      F.coalesce(F.array_contains("_live", s["value"]), F.lit(False)).alias("live")))
-    kept = F.filter(marked, lambda s: (s["kind"] < KINDS.index("opaque")) | s["live"])
+    by_text = stored(values.select("_content", "value").distinct().join(owners, "value").groupBy("_content")
+                     .agg(F.map_from_entries(F.collect_list(F.struct("value", F.struct("owners", "repositories")))).alias("_spread")), "value_spread")
+
+    def mark(s: Column) -> Column:
+        spread = F.col("_spread")[s["value"]]
+        live = (spread["owners"] < EXAMPLE_OWNERS) & (spread["repositories"] < EXAMPLE_REPOSITORIES)
+        return F.struct(s["start"], s["kind"], s["end"], s["value_at"], live.alias("live"), spread["owners"].alias("owners"), spread["repositories"].alias("repositories"))
+
+    kept = F.filter(F.transform("_spans", mark), lambda s: (s["kind"] < KINDS.index("opaque")) | s["live"])
     return join_counted(spans, by_text, ["_content"]).select(*docs.columns, kept.alias("secrets"))
 
 
