@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from lampkit.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    pieces,
     quality_classifier,
     quality_rules,
     secret_scan,
     tokens,
+    vector_codes,
 )
+from lampkit.llm.tables import BROADCAST_ROWS, stored
 from lampkit.sources.tables import table_path
 
 
@@ -109,3 +114,21 @@ def document_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under a word-pair model of nine tenths of them."""
     docs = _table(spark, base, "documents").select("doc_id", "text", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"))
     return language_model.score_documents(docs, ~F.col("held_out"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Count of every document's SentencePiece tokens, with digests of their ids and of the text decoded from them."""
+    docs = pieces.encode_documents(_table(spark, base, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_tokens", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(pieces.decoded(F.col("token_ids")), 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-part code of every embedding with its error, the error of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, base, "embeddings"), "embedding", "vec_id", keep=["vec_id", "label"])
+    by_label = stored(coded.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error")), "label_errors")
+    by_label = F.broadcast(by_label) if by_label.count() <= BROADCAST_ROWS else by_label
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
