@@ -26,8 +26,8 @@ from lampkit.llm.words import text_column
 
 SPACE = "▁"
 #: Characters of encoded words, and compatibility tests, that a Python worker remembers.
-REMEMBERED_LETTERS = 16_000_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_LETTERS = 5_000_000
+REMEMBERED_PAIRS = 200_000
 #: Longer words are encoded each time.
 LONG_WORD = 200
 
