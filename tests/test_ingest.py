@@ -49,6 +49,10 @@ CASES = {
     15: (json.dumps(GOOD) + " trailing", False),
     16: (_with(ambient_light=None), False),
     17: (_with(gps={"latitude": 1.0}), False),                             # gps without valid
+    18: (json.dumps(GOOD) + "] junk}", False),
+    19: (json.dumps(GOOD) + "],[" + json.dumps(GOOD), False),              # two objects
+    20: (json.dumps(GOOD) + "," + json.dumps(GOOD), False),
+    21: (" \t" + json.dumps(GOOD) + "\n", True),
 }
 
 
