@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -92,6 +94,22 @@ def test_alert_stream_single_batch_matches_sql(spark, small, scratch):
     assert_same(out.select(*stream_alerts.ALERT_COLUMNS), duck(small), reference_sql("alert_stream"))
 
 
+def test_alert_stream_in_any_order(spark, odd, scratch):
+    """Rows land in random pieces, the two sources out of step; a late event revises alerts already written."""
+    rng = np.random.default_rng(5)
+    dirs = {}
+    for name, pieces in (("readings", 4), ("alert_resolves", 3)):
+        dirs[name] = os.path.join(scratch, name)
+        os.makedirs(dirs[name])
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        part = rng.integers(0, pieces, table.num_rows)
+        for i in range(pieces):
+            pq.write_table(table.filter(pa.array(part == i)), os.path.join(dirs[name], f"part-{i}.parquet"))
+    out = stream_alerts.run_alert_stream(spark, dirs["readings"], dirs["alert_resolves"], read_table(spark, odd, "alerts"),
+                                         os.path.join(scratch, "o"), os.path.join(scratch, "c"), max_files_per_trigger=1)
+    assert_same(out.select(*stream_alerts.ALERT_COLUMNS), duck(odd), reference_sql("alert_stream"))
+
+
 def test_notification_stream_restart(spark, small, scratch):
     landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
     src = os.path.join(small, "readings.parquet")
