@@ -15,21 +15,27 @@ READING_COLUMNS = ["id", "device_id", "timestamp", "ambient_light", "ambient_lig
                    "faulty_lights_count", "created_at"]
 
 
-def _date_bounds(readings: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
-    # On a date-partitioned store the same bounds on the partition column prune whole folders.
-    if "date" not in readings.columns:
-        return readings
+def _between(readings: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Readings within inclusive time bounds.
+
+    A store laid out by date files readings with a wrong clock under their ``event_time``, which then counts as their
+    time. The same bounds on its ``date`` column prune whole folders.
+    """
+    if "event_time" in readings.columns:
+        readings = readings.withColumn("timestamp", F.col("event_time")).drop("event_time")
+    by_date = "date" in readings.columns
     if start is not None:
-        readings = readings.where(F.col("date") >= F.lit(start.date().isoformat()).cast("date"))
+        readings = readings.where(F.col("timestamp") >= ts_lit(start))
+        readings = readings.where(F.col("date") >= F.lit(start.date().isoformat()).cast("date")) if by_date else readings
     if end is not None:
-        readings = readings.where(F.col("date") <= F.lit(end.date().isoformat()).cast("date"))
+        readings = readings.where(F.col("timestamp") <= ts_lit(end))
+        readings = readings.where(F.col("date") <= F.lit(end.date().isoformat()).cast("date")) if by_date else readings
     return readings
 
 
 def since(readings: DataFrame, as_of: dt.datetime, *, days: float = 0, hours: float = 0) -> DataFrame:
     """Readings at or after ``as_of - span``; like the dashboards, no upper bound."""
-    start = as_of - dt.timedelta(days=days, hours=hours)
-    return _date_bounds(readings, start, None).where(F.col("timestamp") >= ts_lit(start))
+    return _between(readings, as_of - dt.timedelta(days=days, hours=hours), None)
 
 
 def filter_readings(readings: DataFrame, device_id: str | None = None, start: dt.datetime | None = None,
@@ -38,14 +44,8 @@ def filter_readings(readings: DataFrame, device_id: str | None = None, start: dt
 
     Each bound becomes a plain column predicate, so it reaches the Parquet scan.
     """
-    out = _date_bounds(readings, start, end)
-    if device_id is not None:
-        out = out.where(F.col("device_id") == F.lit(device_id))
-    if start is not None:
-        out = out.where(F.col("timestamp") >= ts_lit(start))
-    if end is not None:
-        out = out.where(F.col("timestamp") <= ts_lit(end))
-    return out
+    out = _between(readings, start, end)
+    return out if device_id is None else out.where(F.col("device_id") == F.lit(device_id))
 
 
 def explode_lamps(readings: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from lampkit.operators import predictions as predictions_ops
 from lampkit.operators import readings as rd
 from lampkit.session import new_version_path
 from lampkit.models import failure, isolation_forest, scoring, split
-from lampkit.sources import telemetry, training_csv
+from lampkit.sources import readings_store, telemetry, training_csv
 from lampkit.sources.tables import read_table, readings_from, write_snapshot
 from lampkit.streaming import alerts as stream_alerts
 from lampkit.streaming import fleet_view as stream_fleet_view
@@ -363,16 +363,28 @@ def notification_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- telemetry ingest ---------------------------------------------------------------------------------
 
+def build_readings_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Add all stored readings to the store laid out by date (a new one by default) and return the store.
+
+    A store that stands as ``readings.parquet`` in a folder of tables serves all jobs on that folder: reports over
+    some days then open only those days, and include the controllers whose clock is wrong.
+    """
+    return readings_store.add_readings(_readings(spark, tables_dir), store or new_version_path(spark, "readings_by_date"))
+
+
 def ingest_telemetry(spark: SparkSession, tables_dir: str, store: str | None = None,
-                     batch_id: str = "raw_messages") -> DataFrame:
+                     batch_id: str = "raw_messages", by_date: str | None = None) -> DataFrame:
     """Ingest the landed raw messages as one batch into ``store`` (a new one by default).
 
     Rejected lines are quarantined, unseen controllers registered in a new registry snapshot
-    and accepted messages appended as readings; rerunning the batch adds nothing twice.
+    and accepted messages appended as readings; rerunning the batch adds nothing twice. With ``by_date``,
+    the batch's readings also join the store of that path, each under its date.
     """
     store = store or new_version_path(spark, "telemetry_store")
     result = telemetry.ingest_batch(spark, _table(spark, tables_dir, "raw_messages"), _table(spark, tables_dir, "devices"),
                                     store, batch_id, new_version_path(spark, "devices"))
+    if by_date:
+        readings_store.add_readings(readings_from(result.stored), by_date)
     return result.readings
 
 

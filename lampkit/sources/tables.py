@@ -16,15 +16,15 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one stored table, projected to its declared columns and types.
 
-    The scan is lazy, so column pruning and filters still reach the Parquet reader. A readings store
-    partitioned by ``date`` keeps that column, so that time bounds prune its folders.
+    The scan is lazy, so column pruning and filters still reach the Parquet reader. A readings store laid out by
+    date keeps the columns that file its rows, so that time bounds prune its folders.
     """
     df = spark.read.parquet(table_path(base, name))
     schema = schemas.TABLES.get(name)
     if schema is None:
         return df
-    partition = ["date"] if name == "readings" and "date" in df.columns else []
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] + partition)
+    filed = [c for c in ("event_time", "date") if name == "readings" and c in df.columns]
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] + filed)
 
 
 def write_snapshot(df: DataFrame, spark: SparkSession, table: str, path: str | None = None) -> str:
@@ -50,13 +50,3 @@ def readings_from(source: DataFrame) -> DataFrame:
     have = set(df.columns)
     return df.select([(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                       for f in schemas.READINGS.fields])
-
-
-def write_readings(readings: DataFrame, path: str) -> None:
-    """Append readings to a store partitioned by calendar date of their timestamp.
-
-    Trailing-window reports then read only the dates they need: :func:`lampkit.operators.readings.since`
-    adds the matching date predicate whenever the input carries the ``date`` partition column.
-    A repeated message is stored as a second row, as it arrived.
-    """
-    readings.withColumn("date", F.to_date("timestamp")).write.mode("append").partitionBy("date").parquet(path)

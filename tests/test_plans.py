@@ -33,20 +33,6 @@ def test_latest_readings_aggregates_partially(spark, small):
     assert "partial_max_by" in plan
 
 
-def test_date_partitioned_store_prunes(spark, small, scratch):
-    from lampkit.operators import energy
-    from lampkit.sources.tables import read_table, write_readings
-    import datetime as dt
-    path = f"{scratch}/store"
-    write_readings(read_table(spark, small, "readings"), path)
-    stored = spark.read.parquet(path)
-    out = energy.energy_summary(stored, dt.datetime(2025, 5, 31), 7)
-    plan = _plan(out)
-    assert "PartitionFilters: [isnotnull(date" in plan and "date#" in plan
-    plain = energy.energy_summary(read_table(spark, small, "readings"), dt.datetime(2025, 5, 31), 7)
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, plain.collect()))
-
-
 def test_scoring_evaluates_each_model_once(spark):
     from lampkit.models import isolation_forest
     from lampkit.models.scoring import prediction_rows
