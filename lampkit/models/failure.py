@@ -20,6 +20,8 @@ from lampkit.models.evaluate import binary_metrics
 TREES = 100
 MAX_DEPTH = 10
 SEED = 42
+#: A partition of training rows is about 100 MB.
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass
@@ -48,7 +50,7 @@ def train(train_rows: DataFrame, feature_names: list[str], features: str = "feat
     """Fit the forest on rows with an ``array<double>`` feature column and a 0/1 label."""
     # The forest passes over its input once per tree level: convert it once, and spread it evenly
     # over the cores (rows arrive grouped by device, so a busy device would make one slow task).
-    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
+    parallelism = max(train_rows.sparkSession.sparkContext.defaultParallelism, train_rows.count() // ROWS_PER_PARTITION)
     data = (train_rows.select(array_to_vector(features).alias("fv"), F.col(label).cast("double").alias("label"))
             .repartition(parallelism).persist())
     classes = [r[0] for r in data.select("label").distinct().collect()]

@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from lampkit.operators import devices as devices_ops
 from lampkit.operators import energy, features, lamps, notifications, quality, report, traffic
 from lampkit.operators import predictions as predictions_ops
 from lampkit.operators import readings as rd
-from lampkit.session import new_version_path
 from lampkit.models import failure, isolation_forest, scoring, split
+from lampkit.models.registry import ModelRegistry, missing_path
+from lampkit.session import new_version_path, shared_root
 from lampkit.sources import readings_store, telemetry, training_csv
 from lampkit.sources.tables import read_table, readings_from, write_snapshot
 from lampkit.streaming import alerts as stream_alerts
@@ -497,16 +499,24 @@ def _training_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime,
     return features.training_matrix(_readings(spark, tables_dir), as_of, days, min_readings)
 
 
-def _fit_failure(spark: SparkSession, rows: DataFrame, test_size: float, seed: int):
+def _registry(spark: SparkSession, tables_dir: str, model: str) -> ModelRegistry:
+    """The versions of a model (``failure`` or ``anomaly``) that learned from these tables."""
+    tables = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return ModelRegistry(spark, f"{shared_root(spark)}/lampkit/registry/{tables}", model)
+
+
+def _fit_failure(spark: SparkSession, tables_dir: str, rows: DataFrame, as_of: dt.datetime, test_size: float, seed: int):
+    """Train the failure classifier, save it as a new version and put it in service."""
     own = not rows.is_cached  # a caller that cached the rows uses them again
     rows = rows.persist() if own else rows
     parts = split.stratified_split(rows, "target_failure", "reading_id", test_size, seed).persist()
+    counts = {r["split"]: r["count"] for r in parts.groupBy("split").count().collect()}
     model = failure.train(parts.where(F.col("split") == "train"), features.FEATURE_COLUMNS,
                           label="target_failure", seed=seed)
-    path = new_version_path(spark, "models/failure")
-    model.save(spark, path)
+    registry = _registry(spark, tables_dir, "failure")
+    path = registry.save(model.save, as_of, counts.get("train", 0))
+    registry.put_in_service(path)
     metrics = failure.evaluate(parts.where(F.col("split") == "test"), model, label="target_failure")
-    counts = {r["split"]: r["count"] for r in parts.groupBy("split").count().collect()}
     parts.unpersist()
     if own:
         rows.unpersist()
@@ -518,7 +528,7 @@ def train_failure_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime
                         csv_path: str | None = None) -> DataFrame:
     """Train, store and evaluate the failure classifier; one row of sizes and test metrics."""
     rows = _training_features(spark, tables_dir, as_of, days, min_readings, csv_path)
-    _, metrics, counts = _fit_failure(spark, rows, test_size, seed)
+    _, metrics, counts = _fit_failure(spark, tables_dir, rows, as_of, test_size, seed)
     out = [(len(features.FEATURE_COLUMNS), int(counts.get("train", 0)), int(counts.get("test", 0)),
             float(metrics["accuracy"]), float(metrics["precision_1"]), float(metrics["recall_1"]),
             float(metrics["f1_1"]))]
@@ -526,10 +536,47 @@ def train_failure_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime
                                       "precision_1 double, recall_1 double, f1_1 double")
 
 
-def _fit_anomaly(spark: SparkSession, rows: DataFrame, seed: int):
+def retrain_failure_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                          test_days: float = 7, days: float = 30, min_readings: int = 100, seed: int = 42) -> DataFrame:
+    """Train the failure classifier on newer readings and keep it if it beats the version in service.
+
+    Both are judged on the last ``test_days``, which neither has seen. The version in service is the last one that had
+    learned when the test days before these began; if there is none, it is trained first. The new one learns from
+    all rows before the test days and is saved as a version in any case.
+    """
+    registry = _registry(spark, tables_dir, "failure")
+    test_start, earlier = as_of - dt.timedelta(days=test_days), as_of - dt.timedelta(days=2 * test_days)
+    rows = _training_features(spark, tables_dir, as_of, days, min_readings).persist()
+
+    def learn(before: dt.datetime) -> str:
+        known = rows.where(F.col("timestamp") < ts_lit(before)).persist()
+        model = failure.train(known, features.FEATURE_COLUMNS, label="target_failure", seed=seed)
+        path = registry.save(model.save, before, known.count())
+        known.unpersist()
+        return path
+
+    if registry.in_service(earlier) is None:
+        registry.put_in_service(learn(earlier))
+    paths = {"current": registry.in_service(earlier).path, "candidate": learn(test_start)}
+    test = rows.where(F.col("timestamp") >= ts_lit(test_start))
+    test_rows, saved = test.count(), {e.path: e for e in registry.entries()}
+    metrics = {name: failure.evaluate(test, failure.FailureModel.load(spark, path), label="target_failure") if test_rows
+               else dict.fromkeys(("accuracy", "precision_1", "recall_1", "f1_1"), 0.0) for name, path in paths.items()}
+    rows.unpersist()
+    best = max(("current", "candidate"), key=lambda name: metrics[name]["f1_1"])
+    registry.put_in_service(paths[best])
+    out = [(name, saved[path].train_rows, test_rows, *(float(metrics[name][m]) for m in ("accuracy", "precision_1", "recall_1", "f1_1")),
+            name == best) for name, path in paths.items()]
+    return spark.createDataFrame(out, "model string, train_rows bigint, test_rows bigint, accuracy double, precision_1 double, "
+                                      "recall_1 double, f1_1 double, in_service boolean")
+
+
+def _fit_anomaly(spark: SparkSession, tables_dir: str, rows: DataFrame, as_of: dt.datetime, seed: int):
+    """Fit the isolation forest, save it as a new version and put it in service."""
     model, scored = isolation_forest.fit(rows, feature_names=features.FEATURE_COLUMNS, seed=seed)
-    path = new_version_path(spark, "models/anomaly")
-    model.save(spark, path)
+    registry = _registry(spark, tables_dir, "anomaly")
+    path = registry.save(model.save, as_of, scored.count())
+    registry.put_in_service(path)
     return path, scored
 
 
@@ -537,7 +584,7 @@ def train_anomaly_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime
                         min_readings: int = 100, seed: int = 42) -> DataFrame:
     """Fit and store the isolation forest on all training feature rows; their scores and flags."""
     rows = _training_features(spark, tables_dir, as_of, days, min_readings).select("reading_id", "features")
-    _, scored = _fit_anomaly(spark, rows, seed)
+    _, scored = _fit_anomaly(spark, tables_dir, rows, as_of, seed)
     return scored.select("reading_id", "anomaly_score", "is_anomaly")
 
 
@@ -545,59 +592,52 @@ def _scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_matrix(_readings(spark, tables_dir))
 
 
+def _models_in_service(spark: SparkSession, tables_dir: str, *models: str) -> list[str]:
+    """Paths of the versions in service. A model that these tables have no version of yet is trained first."""
+    found = {m: _registry(spark, tables_dir, m).in_service() for m in models}
+    paths = {m: e.path for m, e in found.items() if e is not None}
+    if len(paths) < len(models):
+        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).persist()
+        if "failure" in models and "failure" not in paths:
+            paths["failure"], _, _ = _fit_failure(spark, tables_dir, rows, REPORT_AS_OF, 0.2, 42)
+        if "anomaly" in models and "anomaly" not in paths:
+            paths["anomaly"], _ = _fit_anomaly(spark, tables_dir, rows.select("reading_id", "features"), REPORT_AS_OF, 42)
+        rows.unpersist()
+    return [paths[m] for m in models]
+
+
 def predict_failure(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every reading past its device's warm-up with the stored failure classifier
-    (trained and stored first when no model path is given)."""
-    if model_path is None:
-        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100)
-        model_path, _, _ = _fit_failure(spark, rows, 0.2, 42)
-    model = failure.FailureModel.load(spark, model_path)
-    return failure.predict(_scoring_rows(spark, tables_dir), model).select(
+    """Score every reading past its device's warm-up with a stored failure classifier, by default the one in service."""
+    path = model_path or _models_in_service(spark, tables_dir, "failure")[0]
+    return failure.predict(_scoring_rows(spark, tables_dir), failure.FailureModel.load(spark, path)).select(
         "reading_id", "prediction", "probability", "failure_probability")
 
 
 def detect_anomalies(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every reading past its device's warm-up with the stored isolation forest
-    (fitted and stored first when no model path is given)."""
-    if model_path is None:
-        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).select("reading_id", "features")
-        model_path, _ = _fit_anomaly(spark, rows, 42)
-    model = isolation_forest.IsolationForestModel.load(spark, model_path)
-    return isolation_forest.detect(_scoring_rows(spark, tables_dir), model).select(
+    """Score every reading past its device's warm-up with a stored isolation forest, by default the one in service."""
+    path = model_path or _models_in_service(spark, tables_dir, "anomaly")[0]
+    return isolation_forest.detect(_scoring_rows(spark, tables_dir), isolation_forest.IsolationForestModel.load(spark, path)).select(
         "reading_id", "anomaly_score", "is_anomaly")
 
 
-def _load_or_none(loader, spark: SparkSession, path: str | None):
-    if not path:
-        return None
-    try:
-        return loader(spark, path)
-    except Exception:  # a missing or unreadable model disables only its own predictions
-        return None
-
-
 def score_readings(spark: SparkSession, tables_dir: str, failure_model_path: str | None = None,
-                   anomaly_model_path: str | None = None, store: str | None = None,
-                   train_missing: bool = True) -> DataFrame:
-    """Score stored readings with both stored models and append the prediction rows to ``store``.
+                   anomaly_model_path: str | None = None, store: str | None = None) -> DataFrame:
+    """Score stored readings with both models and append the prediction rows to ``store``.
 
-    Rows already in the store (same reading and type) are not appended again. When no model
-    paths are given the models are trained and stored first.
+    Rows already in the store (same reading and type) are not appended again. Without any model path, the versions
+    in service are used; a single missing model disables only its own predictions.
     """
-    if train_missing and failure_model_path is None and anomaly_model_path is None:
-        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).persist()
-        failure_model_path, _, _ = _fit_failure(spark, rows, 0.2, 42)
-        anomaly_model_path, _ = _fit_anomaly(spark, rows.select("reading_id", "features"), 42)
-        rows.unpersist()
-    fm = _load_or_none(failure.FailureModel.load, spark, failure_model_path)
-    am = _load_or_none(isolation_forest.IsolationForestModel.load, spark, anomaly_model_path)
+    if failure_model_path is None and anomaly_model_path is None:
+        failure_model_path, anomaly_model_path = _models_in_service(spark, tables_dir, "failure", "anomaly")
+    fm, am = scoring.load_models(spark, failure_model_path, anomaly_model_path)
     new = scoring.score_rows(_scoring_rows(spark, tables_dir), fm, am)
     store = store or new_version_path(spark, "predictions")
     try:
         existing = spark.read.parquet(store).select("reading_id", "prediction_type")
         new = new.join(existing, ["reading_id", "prediction_type"], "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
     new.write.mode("append").parquet(store)
     return spark.read.parquet(store)
 
@@ -671,13 +711,9 @@ def live_fleet_view(spark: SparkSession, tables_dir: str, out: str | None = None
 def scoring_stream(spark: SparkSession, tables_dir: str, failure_model_path: str | None = None,
                    anomaly_model_path: str | None = None, out: str | None = None, checkpoint: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score newly stored readings with both models as they arrive (models trained first if
-    no paths are given)."""
+    """Score newly stored readings with both models as they arrive, by default with the versions in service."""
     if failure_model_path is None and anomaly_model_path is None:
-        rows = _training_features(spark, tables_dir, REPORT_AS_OF, 30, 100).persist()
-        failure_model_path, _, _ = _fit_failure(spark, rows, 0.2, 42)
-        anomaly_model_path, _ = _fit_anomaly(spark, rows.select("reading_id", "features"), 42)
-        rows.unpersist()
+        failure_model_path, anomaly_model_path = _models_in_service(spark, tables_dir, "failure", "anomaly")
     default_out, default_ck = _stream_dirs(spark, "scoring")
     return stream_scoring.run_scoring_stream(
         spark, table_source(tables_dir, "readings"), out or default_out, checkpoint or default_ck,
