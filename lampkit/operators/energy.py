@@ -151,3 +151,26 @@ def merge_daily_energy(stored: DataFrame, readings: DataFrame, late: DataFrame,
              .withColumn("cost", F.col("energy_kwh") * F.lit(float(cost_per_kwh))))
     kept = stored.join(affected, ["device_id", "date"], "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))
+
+
+def controller_duty_cycle(readings: DataFrame, segment_rows: int | None = None) -> DataFrame:
+    """Hours lit, dark, and lit in daylight for each controller and day with a reading.
+
+    The time since the previous reading takes the state of the later one and counts on the day it falls on. No
+    reading lies between the two, so of a longer gap only its first and last day can have a row.
+    """
+    rows = readings.select("device_id", "id", "timestamp", "active_lights_count", "is_dark")
+    spans = DeviceSequence(rows, before=1, segment_rows=segment_rows).apply(lambda w: {"since": F.coalesce(F.lag("timestamp", 1).over(w), F.col("timestamp"))})
+    first, last = F.to_date("since"), F.to_date("timestamp")
+    own_start = F.greatest("since", last.cast("timestamp_ntz"))
+    parts = F.array(F.struct(last.alias("date"), micros_between(own_start, "timestamp").alias("micros")),
+                    F.struct(first.alias("date"), micros_between("since", F.least("timestamp", F.date_add(first, 1).cast("timestamp_ntz"))).alias("micros")))
+    parts = F.when(first == last, F.slice(parts, 1, 1)).otherwise(parts)
+    lit = F.coalesce(F.col("active_lights_count") > 0, F.lit(False))
+    spent = spans.select("device_id", lit.alias("lit"), "is_dark", F.explode(parts).alias("part")).select("device_id", "lit", "is_dark", "part.*")
+
+    def hours(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("micros"))), F.lit(0)) / F.lit(MICROS_PER_HOUR)
+
+    return spent.groupBy("device_id", "date").agg(hours(F.col("lit")).alias("lit_hours"), hours(F.col("is_dark")).alias("dark_hours"),
+                                                  hours(F.col("lit") & ~F.col("is_dark")).alias("daylight_lit_hours"))

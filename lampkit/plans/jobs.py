@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from lampkit.functions.columns import DARK_ABOVE, FAULT_ABOVE, ts_lit
 from lampkit.operators import alerts as alerts_ops
 from lampkit.operators import devices as devices_ops
-from lampkit.operators import energy, features, lamps, notifications, quality, report, traffic
+from lampkit.operators import energy, features, lamps, maintenance, notifications, quality, report, traffic
 from lampkit.operators import predictions as predictions_ops
 from lampkit.operators import readings as rd
 from lampkit.models import failure, isolation_forest, scoring, split
@@ -250,6 +250,29 @@ def lamp_fault_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.lamp_fault_rate_by_location(_readings(spark, tables_dir), _table(spark, tables_dir, "devices"))
 
 
+# -- maintenance ------------------------------------------------------------------------------------
+
+def lamp_sensor_drift(spark: SparkSession, tables_dir: str, window: int = 10) -> DataFrame:
+    """How fast did each lamp's lit sensor value rise before each of its faults?"""
+    return maintenance.lamp_sensor_drift(_readings(spark, tables_dir), window)
+
+
+def repair_outcomes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Did each repair hold, and on how many checks does that rest?"""
+    return maintenance.repair_outcomes(_table(spark, tables_dir, "alerts"), _readings(spark, tables_dir), as_of)
+
+
+def maintenance_worklist(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Which lamps need a visit, or have an alert that can be closed?"""
+    return maintenance.maintenance_worklist(_readings(spark, tables_dir), _table(spark, tables_dir, "alerts"),
+                                            _table(spark, tables_dir, "devices"), as_of)
+
+
+def controller_duty_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long was each controller's light on each day, and how much of that in daylight?"""
+    return energy.controller_duty_cycle(_readings(spark, tables_dir))
+
+
 # -- devices ------------------------------------------------------------------------------------------
 
 def register_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
