@@ -715,20 +715,10 @@ def notification_stream(spark: SparkSession, tables_dir: str, out: str | None =
 
 def live_fleet_view(spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None,
                     max_files_per_trigger: int | None = None, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Keep each controller's newest reading current from the stream of readings."""
+    """Keep each controller's newest reading and the dashboard's panels current from the stream of readings."""
     default_out, default_ck = _stream_dirs(spark, "fleet_view")
-    out = out or default_out
-    panels = f"{out}_panels"
-
-    def refresh(batch_id: int) -> None:
-        # The dashboard's 24-hour statistics and one-hour chart, rewritten after each batch.
-        registry, readings = _table(spark, tables_dir, "devices"), _readings(spark, tables_dir)
-        devices_ops.device_statistics(registry, readings, as_of, 24).write.parquet(
-            f"{panels}/statistics/batch_id={batch_id}", mode="ignore")
-        rd.chart_series(readings, as_of, 1, 100).write.parquet(f"{panels}/chart/batch_id={batch_id}", mode="ignore")
-
-    return stream_fleet_view.run_fleet_view(spark, table_source(tables_dir, "readings"), out,
-                                            checkpoint or default_ck, max_files_per_trigger, refresh)
+    return stream_fleet_view.run_fleet_view(spark, table_source(tables_dir, "readings"), out or default_out, checkpoint or default_ck,
+                                            max_files_per_trigger, _table(spark, tables_dir, "devices"), as_of)
 
 
 def scoring_stream(spark: SparkSession, tables_dir: str, failure_model_path: str | None = None,

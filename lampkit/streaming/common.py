@@ -9,12 +9,15 @@ folder, so a stopped stream resumes where it left off.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from lampkit.session import is_local_path, local_path
 
@@ -64,3 +67,38 @@ def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to catch up and stop."""
     for q in queries:
         q.awaitTermination()
+
+
+class BatchLog:
+    """A keyed table that micro-batches add to, one partial row for each key they touch.
+
+    ``merge`` turns partial rows of the same key into one. Every ``compact_every`` micro-batches the log is merged
+    into a base table, so that a read costs one row a key and the latest few batches. A replayed micro-batch counts once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], merge: Callable[[DataFrame], DataFrame], compact_every: int = 20):
+        self.spark, self.path, self.key, self.merge, self.compact_every = spark, path, key, merge, compact_every
+
+    def _base(self) -> tuple[int, DataFrame | None]:
+        """The last micro-batch in the newest base table, and that table."""
+        try:
+            newest = self.spark.read.schema("upto long, base string").parquet(f"{self.path}/bases").orderBy(F.desc("upto")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            newest = None
+        return (newest.upto, self.spark.read.parquet(newest.base)) if newest else (-1, None)
+
+    def rows(self) -> DataFrame:
+        """The merged table as of the last micro-batch."""
+        upto, base = self._base()
+        new = self.spark.read.parquet(f"{self.path}/batches").where(F.col("batch_id") > upto)
+        new = new.dropDuplicates([*self.key, "batch_id"]).drop("batch_id")
+        return self.merge(new if base is None else base.unionByName(new))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(f"{self.path}/batches")
+        if batch_id - self._base()[0] >= self.compact_every:
+            base = f"{self.path}/merged/{uuid.uuid4().hex}"
+            self.rows().write.parquet(base)
+            self.spark.createDataFrame([(batch_id, base)], "upto long, base string").coalesce(1).write.mode("append").parquet(f"{self.path}/bases")

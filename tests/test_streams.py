@@ -3,6 +3,7 @@ their batch statements end."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -122,17 +123,24 @@ def test_notification_stream_restart(spark, small, scratch):
 
 def test_fleet_view_restart(spark, small, scratch):
     landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
-    src = os.path.join(small, "readings.parquet")
-    # Land in a shuffled order so late rows with older timestamps arrive after newer ones.
-    table = pq.read_table(src)
+    # Land in reverse order so late rows with older timestamps arrive after newer ones.
+    table = pq.read_table(os.path.join(small, "readings.parquet"))
     table = table.take(pc.sort_indices(pc.multiply(table["id"], -1)))
     os.makedirs(landing)
-    half = table.num_rows // 2
-    pq.write_table(table.slice(0, half), os.path.join(landing, "part-000.parquet"))
-    fleet_view.run_fleet_view(spark, landing, out, ck)
-    pq.write_table(table.slice(half), os.path.join(landing, "part-001.parquet"))
-    view = fleet_view.run_fleet_view(spark, landing, out, ck)
+    devices, as_of, part = read_table(spark, small, "devices"), dt.datetime(2025, 5, 31), table.num_rows // 5
+    for i in range(5):
+        pq.write_table(table.slice(i * part, part if i < 4 else None), os.path.join(landing, f"part-{i}.parquet"))
+        if i in (1, 4):
+            view = fleet_view.run_fleet_view(spark, landing, out, ck, 1, devices, as_of, compact_every=2)
     assert_same(view, duck(small), reference_sql("live_fleet_view"))
+    assert_same(spark.read.parquet(f"{out}/statistics/batch_id=4"), duck(small), reference_sql("device_statistics"))
+    assert_same(spark.read.parquet(f"{out}/chart/batch_id=4"), duck(small), reference_sql("chart_series"))
+    # A micro-batch that is written twice counts once.
+    log = fleet_view.BatchLog(spark, f"{scratch}/log", ["device_id", "hour"], fleet_view._merged)
+    rows = fleet_view.hourly_sums(read_table(spark, small, "readings").withColumnRenamed("id", "reading_id"))
+    log.add(rows, 0)
+    log.add(rows, 0)
+    assert log.rows().agg({"n": "sum"}).first()[0] == table.num_rows
 
 
 def test_readings_schema_matches_files(small):
