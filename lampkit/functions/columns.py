@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 EPOCH = dt.datetime(1970, 1, 1)
 
+#: No controller was in service before; earlier times count from a controller's last start.
+FIRST_SERVICE = dt.datetime(2000, 1, 1)
+
 #: Ambient light above this is dark (0..100 scale, higher means darker).
 DARK_ABOVE = 20
 #: A lit lamp whose own LDR reads above this is faulty.

@@ -120,24 +120,22 @@ def device_start(readings: DataFrame) -> DataFrame:
 
 
 def build_features(readings: DataFrame, window_size: int = WINDOW_SIZE, target: str | None = None,
-                   segment_rows: int | None = None, order: tuple[str, ...] = ("timestamp", "id"),
-                   known_position: str | None = None, known_start: str | None = None) -> DataFrame:
+                   segment_rows: int | None = None, known_start: str | None = None, strict_dropna: bool = False) -> DataFrame:
     """All per-reading features, plus ``position`` (1-based within the device) and an optional
     label (``"failure"`` or ``"anomaly"``). Warm-up rows are kept; see :func:`past_warm_up`.
 
-    By default rows are ordered by (timestamp, id) and the device's position and first time come
-    from the rows themselves. A caller holding only a device's recent rows (a stream) passes its
-    own ``order`` and the columns carrying the absolute ``known_position`` and ``known_start``.
+    A caller that holds only some of a device's rows names the column with the device's first time, ``known_start``.
+    With ``strict_dropna`` only rows with a value in every column remain, lamps and GPS fix included; a
+    change from zero has no ratio but counts as a value.
     """
     base = readings.withColumn("_one", F.lit(1))
     before = max(window_size - 1, max(LAGS))
     after = max(FAILURE_LEADS) if target == "failure" else 0
-    seq = DeviceSequence(base, order=order, before=before, after=after,
-                         carry=[] if known_position else ["_one"],
+    seq = DeviceSequence(base, before=before, after=after, carry=["_one"],
                          minimum=[] if known_start else ["timestamp"], segment_rows=segment_rows)
 
     def windows(w):
-        cols = {"position": (F.col(known_position) if known_position else seq.running_sum("_one")).cast("int"),
+        cols = {"position": seq.running_sum("_one"),
                 "_start": F.col(known_start) if known_start else seq.device_min("timestamp")}
         cols.update(rolling_columns(w, window_size))
         cols.update(change_columns(w))
@@ -154,7 +152,16 @@ def build_features(readings: DataFrame, window_size: int = WINDOW_SIZE, target:
            .drop("_start"))
     if target == "anomaly":
         out = label_anomalies(out)
-    return out
+    return complete_rows(out) if strict_dropna else out
+
+
+def complete_rows(features: DataFrame) -> DataFrame:
+    """Feature rows without a missing value. Only a ratio to a previous zero may be missing, if there was a change."""
+    ratios = [f"{c}_pct_change" for c in SIGNALS]
+    kept = features.where(F.forall(F.array(*[F.col(c).isNotNull() for c in features.columns if c not in ratios]), lambda known: known))
+    for c in SIGNALS:
+        kept = kept.where(F.col(f"{c}_pct_change").isNotNull() | (F.col(f"{c}_diff") != 0))
+    return kept
 
 
 def past_warm_up(features: DataFrame, warm_up: int = WARM_UP_ROWS) -> DataFrame:
@@ -171,10 +178,9 @@ def feature_vector(features: DataFrame) -> Column:
     return F.array(*[value(c) for c in FEATURE_COLUMNS])
 
 
-def feature_matrix(readings: DataFrame, target: str | None = None, segment_rows: int | None = None,
-                   **sequence_options) -> DataFrame:
+def feature_matrix(readings: DataFrame, target: str | None = None, segment_rows: int | None = None) -> DataFrame:
     """``(reading_id, device_id, features)`` for every reading past its device's warm-up."""
-    feats = past_warm_up(build_features(readings, target=target, segment_rows=segment_rows, **sequence_options))
+    feats = past_warm_up(build_features(readings, target=target, segment_rows=segment_rows))
     extra = ["target_failure"] if target == "failure" else []
     return feats.select(F.col("id").alias("reading_id"), "device_id", "timestamp",
                         feature_vector(feats).alias("features"), *extra)

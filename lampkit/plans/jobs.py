@@ -468,9 +468,9 @@ def label_anomalies(spark: SparkSession, tables_dir: str, k: float = features.AN
                                                                              "target_anomaly")
 
 
-def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every per-reading feature with the failure label, warm-up rows included."""
-    return features.build_features(_readings(spark, tables_dir), target="failure").drop("lights")
+def build_features(spark: SparkSession, tables_dir: str, strict_dropna: bool = False) -> DataFrame:
+    """Every per-reading feature with the failure label; with ``strict_dropna``, of the rows without a missing value."""
+    return features.build_features(_readings(spark, tables_dir), target="failure", strict_dropna=strict_dropna).drop("lights")
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from lampkit import schemas
-from lampkit.functions.columns import ts_lit
+from lampkit.functions.columns import FIRST_SERVICE, ts_lit
 
-#: No controller was in service before; earlier times count from a controller's last start.
-FIRST_SERVICE = "2000-01-01 00:00:00"
 STORE_SCHEMA = T.StructType([*schemas.READINGS.fields, T.StructField("event_time", T.TimestampNTZType()),
                              T.StructField("date", T.DateType())])
 

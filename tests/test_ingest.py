@@ -79,6 +79,8 @@ def test_reading_values(spark):
     assert rows[12].gps_latitude is None and rows[12].gps_valid is False
     assert rows[13].timestamp.year == 1970
     assert rows[14].lights == []
+    received = {r.source_msg_id: r for r in telemetry.to_readings(telemetry.parse_messages(_raw(spark)), "received_at").collect()}
+    assert received[13].timestamp == dt.datetime(2025, 5, 1, 0, 0, 13) and received[1].timestamp == r.timestamp
 
 
 def test_rerun_adds_nothing(spark, scratch):

@@ -83,3 +83,15 @@ def test_training_and_scoring_see_the_same_features(spark, small):
     scored = {r.reading_id: r.features for r in features.feature_matrix(rows).collect()}
     trained = features.training_matrix(rows, AS_OF, days=10, min_readings=5).collect()
     assert trained and all(scored[r.reading_id] == r.features for r in trained)
+
+
+def test_only_complete_feature_rows(spark, small):
+    rows = features.build_features(read_table(spark, small, "readings"))
+    strict = features.build_features(read_table(spark, small, "readings"), strict_dropna=True)
+    ratios = {f"{c}_pct_change": f"{c}_diff" for c in features.SIGNALS}
+
+    def complete(r):
+        return all(r[c] is not None or (c in ratios and r[ratios[c]] not in (None, 0)) for c in rows.columns)
+
+    kept = {r.id for r in strict.select("id").collect()}
+    assert kept and kept == {r.id for r in rows.collect() if complete(r)}

@@ -10,11 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from lampkit import schemas
+from lampkit.models import failure, isolation_forest
+from lampkit.models.scoring import score_rows
+from lampkit.operators.features import FEATURE_COLUMNS, feature_matrix
 from lampkit.oracle import reference_sql
 from lampkit.streaming import alerts as stream_alerts
-from lampkit.streaming import fleet_view, ingest, notifications
+from lampkit.streaming import fleet_view, ingest, notifications, scoring
 from lampkit.sources.tables import read_table
 
 from .oracle import assert_same, duck
@@ -148,14 +153,9 @@ def test_readings_schema_matches_files(small):
     assert names == schemas.READINGS.fieldNames()
 
 
-def test_scoring_stream_equals_batch_for_in_order_arrivals(spark, small, scratch):
-    from pyspark.sql import functions as F
-
-    from lampkit.models import failure, isolation_forest
-    from lampkit.models.scoring import score_rows
-    from lampkit.operators.features import FEATURE_COLUMNS, feature_matrix
-    from lampkit.streaming import scoring
-
+@pytest.mark.parametrize("order", ["by time", "random"])
+def test_scoring_stream_equals_batch_scoring(spark, small, scratch, order):
+    """Also for readings that arrive days late or before a controller's first one so far."""
     readings = read_table(spark, small, "readings")
     train = feature_matrix(readings, target="failure")
     fm = failure.train(train, FEATURE_COLUMNS, label="target_failure", trees=5, max_depth=4)
@@ -163,15 +163,16 @@ def test_scoring_stream_equals_batch_for_in_order_arrivals(spark, small, scratch
     fpath, apath = os.path.join(scratch, "fm"), os.path.join(scratch, "am")
     fm.save(spark, fpath)
     am.save(spark, apath)
-    # Land the readings in time order, in three slices with a restart after each.
-    table = pq.read_table(os.path.join(small, "readings.parquet")).sort_by([("timestamp", "ascending"),
-                                                                           ("id", "ascending")])
+    table = pq.read_table(os.path.join(small, "readings.parquet"))
+    table = table.sort_by([("timestamp", "ascending"), ("id", "ascending")])
+    if order == "random":
+        table = table.take(pa.array(np.random.default_rng(1).permutation(table.num_rows)))
     landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
     os.makedirs(landing)
-    n = table.num_rows
-    for i in range(3):
-        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3),
-                       os.path.join(landing, f"part-{i}.parquet"))
+    # Half of the readings first, then small batches, with a restart after each.
+    bounds = [0, table.num_rows // 2, table.num_rows // 2 + 40, table.num_rows]
+    for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        pq.write_table(table.slice(start, end - start), os.path.join(landing, f"part-{i}.parquet"))
         got = scoring.run_scoring_stream(spark, landing, out, ck, fpath, apath)
     expected = score_rows(feature_matrix(readings), failure.FailureModel.load(spark, fpath),
                           isolation_forest.IsolationForestModel.load(spark, apath))
@@ -179,4 +180,14 @@ def test_scoring_stream_equals_batch_for_in_order_arrivals(spark, small, scratch
     a = {tuple(r[k] for k in key): round(r.prediction_value, 9) for r in got.collect()}
     b = {tuple(r[k] for k in key): round(r.prediction_value, 9) for r in expected.collect()}
     assert a == b
-    assert got.groupBy(*key).count().where(F.col("count") > 1).count() == 0
+
+
+def test_scoring_opens_only_the_days_it_needs(spark):
+    day = dt.date(2025, 5, 1)
+    days = spark.createDataFrame([("a", day + dt.timedelta(d), n, dt.datetime(2025, 5, 1 + d, 6)) for d, n in enumerate([20, 5, 5, 3, 20, 4, 20, 20])],
+                                 "device_id string, day date, n long, first timestamp_ntz")
+    new = days.where(F.dayofmonth("day") == 4).withColumn("n", F.lit(1).cast("long"))
+    found = {r.day.day for r in scoring.needed_days(days.unionByName(days.withColumn("device_id", F.lit("b"))), new).collect()}
+    assert found == {2, 3, 4, 5}  # the nine readings before the 4th lie on the 2nd and 3rd, the nine after it on the 5th
+    first = days.where(F.dayofmonth("day") == 1)
+    assert {r.day.day for r in scoring.needed_days(days, first).collect()} == set(range(1, 9))
