@@ -10,6 +10,7 @@ an article always stay, since pages also copy and quote each other.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -31,21 +32,25 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 BLOCKS = PARAGRAPHS | set("html body main article section div ul ol li dl dt dd table thead tbody tfoot tr caption figure figcaption "
                           "address details summary hgroup center header footer nav aside form fieldset".split())
-#: Elements, roles and words of a class or id whose content isn't main text.
+#: Elements, roles and names whose content isn't main text. A class or id has such a name if it is one or ends in one, as
+#: site-notice does. A class that begins with a word of state, as has-sidebar does, tells what is near the element.
 LEFT_OUT = set("head title script style noscript template nav footer aside form button select textarea input iframe svg canvas object dialog menu".split())
 LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
 LEFT_OUT_NAMES = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo menu nav navbar navigation breadcrumb breadcrumbs "
                      "masthead footer sidebar cookie cookies consent gdpr notice notices popup modal newsletter subscribe comment comments disqus "
                      "share sharing social related pagination toolbar".split())
+STATE_WORDS = set("has have with without no not is are show hide".split())
 #: An element that an opening one of the same set closes.
 _CLOSES = [{"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 
 class _Element:
-    __slots__ = ("tag", "out", "area", "first", "parts")
+    """An open element. What is in an inline element counts as its block's, so ``parts`` is the block's list."""
 
-    def __init__(self, tag: str, out: bool, area: int, first: int):
-        self.tag, self.out, self.area, self.first, self.parts = tag, out, area, first, [tag]
+    __slots__ = ("tag", "out", "named", "area", "first", "parts")
+
+    def __init__(self, tag: str, out: bool, named: bool, area: int, first: int, parts: list[str]):
+        self.tag, self.out, self.named, self.area, self.first, self.parts = tag, out, named, area, first, parts
 
 
 class PageReader(HTMLParser):
@@ -53,7 +58,8 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, 0, 0)]
+        self.open = [_Element("", False, False, 0, 0, [])]
+        self.opened: Counter[str] = Counter()
         self.line: list[str] = []
         self.blocks: list[tuple[int, str]] = []
         self.subtrees: list[tuple[int, int, int]] = []
@@ -65,14 +71,26 @@ class PageReader(HTMLParser):
         if text:
             self.blocks.append((self.open[-1].area, text))
 
-    def _left_out(self, tag: str, attrs: list, area: int) -> bool:
-        if tag in LEFT_OUT or (tag == "header" and area < 2):
-            return True
+    @staticmethod
+    def _names(value: str) -> set[str]:
+        """The names in a class or id: each whole, and its last word if it has several."""
+        names = set()
+        for name in value.lower().split():
+            words = re.split(r"[^a-z]+", name)
+            if words[0] not in STATE_WORDS:
+                names |= {name, words[-1]}
+        return names
+
+    def _named_out(self, tag: str, attrs: list, area: int) -> bool:
+        """Whether a role, class or id says that the element isn't main text. The id of a heading or paragraph is a link target."""
+        if tag in ("html", "body"):
+            return False
         for name, value in attrs:
-            if value and name in ("class", "id", "role"):
-                words = set(re.split(r"[^a-z]+", value.lower()))
-                if words & (LEFT_OUT_ROLES if name == "role" else LEFT_OUT_NAMES) or ("header" in words and area < 2 and tag not in PARAGRAPHS):
-                    return tag not in ("html", "body")
+            if not value or name not in ("class", "id", "role") or (name == "id" and tag in PARAGRAPHS):
+                continue
+            names = set(value.lower().split()) if name == "role" else self._names(value)
+            if names & (LEFT_OUT_ROLES if name == "role" else LEFT_OUT_NAMES) or ("header" in names and area < 2 and tag not in PARAGRAPHS):
+                return True
         return False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -80,23 +98,32 @@ class PageReader(HTMLParser):
             self.line.append(" ")
             return
         closed = next((c for c in _CLOSES if tag in c), {"p"} if tag in BLOCKS else set())
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in closed:
-                self._close(i)
-                break
-            if self.open[i].tag in BLOCKS and self.open[i].tag not in PARAGRAPHS:
-                break
+        if any(self.opened[c] for c in closed):
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i].tag in closed:
+                    self._close(i)
+                    break
+                if self.open[i].tag in BLOCKS and self.open[i].tag not in PARAGRAPHS:
+                    break
         above = self.open[-1]
-        out = above.out or self._left_out(tag, attrs, above.area)
+        # A name doesn't leave out the page's article, only what stands around it.
+        inherited = above.out and not (above.named and tag in ("main", "article") and 2 not in self.areas)
+        by_tag, named = tag in LEFT_OUT or (tag == "header" and above.area < 2), self._named_out(tag, attrs, above.area)
+        out = inherited or by_tag or named
         if tag in BLOCKS or out != above.out:
             self._end_block()
         elif tag in ("td", "th"):
             self.line.append(" ")
         area = above.area if out else max(above.area, {"main": 1, "article": 2}.get(tag, 0))
         self.areas.add(area)
-        self.open.append(_Element(tag, out, area, len(self.blocks)))
+        self.opened[tag] += 1
+        parts = [] if tag in BLOCKS or out != above.out else above.parts
+        parts.append(tag)
+        self.open.append(_Element(tag, out, above.named if inherited else named and not by_tag, area, len(self.blocks), parts))
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 self._close(i)
@@ -116,10 +143,11 @@ class PageReader(HTMLParser):
             if e.tag in BLOCKS and not e.out:
                 self._end_block()
             self.open.pop()
-            if e.out:
+            self.opened[e.tag] -= 1
+            if e.out or e.parts is self.open[-1].parts:
                 continue
             own = " ".join("\x00".join(e.parts).split())
-            self.open[-1].parts.append(own if e.tag not in BLOCKS else blake2b(own.encode("utf-8", "replace"), digest_size=8).hexdigest())
+            self.open[-1].parts.append(blake2b(own.encode("utf-8", "replace"), digest_size=8).hexdigest())
             fixed = e.tag in ("html", "body", "main", "article") or (e.area == 2 and e.tag in PARAGRAPHS)
             if e.tag in BLOCKS and not fixed and len(self.blocks) > e.first:
                 self.subtrees.append((int(self.open[-1].parts[-1], 16) - (1 << 63), e.first, len(self.blocks)))

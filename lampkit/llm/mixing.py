@@ -55,9 +55,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     group, null and empty texts have no tokens and go with their leaf's whole passes. Rows equal in id
     and text are taken or left together. Existing columns with the added names are replaced.
     """
-    docs = docs.drop("tokens", "copies")
+    boxed = F.struct(*[c for c in docs.columns if c not in ("tokens", "copies")]).alias("_document")
     names = [f"_level_{n}" for n in levels]
-    keyed = docs.select("*", *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)],
+    keyed = docs.select(boxed, *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)],
                         F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("tokens"),
                         F.xxhash64(F.col(doc_id), F.col(text)).alias("_key"))
     short = stored(keyed.select(*names, "tokens", "_key"), "document_tokens")
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     last = cuts.join(inside, names, "left").select(*names, F.coalesce("last", below).alias("last"))
     decided = stored(plan.join(last, names, "left"), "leaf_cuts")
     extra = F.coalesce(place <= F.col("last"), F.lit(False)).cast("int")
-    return join_counted(keyed, decided, names).select(*docs.columns, "tokens", (F.col("passes") + extra).cast("int").alias("copies"))
+    return join_counted(keyed, decided, names).select("_document.*", "tokens", (F.col("passes") + extra).cast("int").alias("copies"))
 
 
 def mixture(docs: DataFrame, *args, **kwargs) -> DataFrame:

@@ -56,7 +56,7 @@ def split_leaves(points: np.ndarray) -> list[np.ndarray]:
 
 
 def search(queries: np.ndarray, vectors: np.ndarray, longest: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and inner products of up to ``k`` vectors for each query, largest first; row -1 is none."""
+    """Rows and inner products of up to ``k`` vectors for each query, largest first; row -1 is none. Ties go to the first row."""
     random = np.random.default_rng(7).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
     missing = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
     points = np.hstack([vectors, missing[:, None]]) @ random
@@ -79,10 +79,10 @@ def search(queries: np.ndarray, vectors: np.ndarray, longest: float, k: int) ->
         for leaf in np.unique(now):
             own = active[now == leaf]
             scores = queries[own] @ sorted_vectors[leaf].T
-            better = scores.max(1) > best[own, -1]
+            better = scores.max(1) >= best[own, -1]
             own, scores = own[better], np.hstack([best[own[better]], scores[better]])
             rows = np.hstack([found[own], np.broadcast_to(leaves[leaf], (len(own), len(leaves[leaf])))])
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            top = np.lexsort((rows, -scores), axis=1)[:, :k]
             best[own], found[own] = np.take_along_axis(scores, top, 1), np.take_along_axis(rows, top, 1)
     return found, best
 
@@ -115,13 +115,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     queries = stored(rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "node").distinct(), "queries")
     blocks, parts = -(-n // BLOCK_VECTORS) or 1, -(-queries.count() // BLOCK_QUERIES) or 1
     every_part, every_block = F.sequence(F.lit(0), F.lit(parts - 1)), F.sequence(F.lit(0), F.lit(blocks - 1))
-    dealt = entries.select("node", "v", F.pmod("node", F.lit(blocks)).cast("int").alias("block"), F.explode(every_part).alias("part"))
+    dealt = entries.select("node", "v", F.array_min("ids").alias("first"), F.pmod("node", F.lit(blocks)).cast("int").alias("block"), F.explode(every_part).alias("part"))
     asked = (queries.select("node").distinct().join(entries.select("node", "v"), "node")
              .select(F.col("node").alias("query"), F.col("v").alias("asked"), F.explode(every_block).alias("block"), F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int").alias("part")))
 
     def search_block(asked: pa.Table, dealt: pa.Table) -> pa.Table:
         if not asked.num_rows or not dealt.num_rows:
             return pa.table({"query": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        dealt = dealt.sort_by("first")  # so that ties go to the smaller id
         targets, vectors = (c.combine_chunks().flatten().to_numpy().reshape(len(c), size) for c in (asked["asked"], dealt["v"]))
         found, scores = search(targets, vectors, longest, k + 1)
         real = found >= 0

@@ -75,7 +75,7 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
     net = Network(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
                   rng.normal(0, 0.1, 2 * FILTERS + 1).astype(np.float32))
     share = labels.mean() if len(labels) else 0.5
-    if not 0 < share < 1:  # nothing to tell apart
+    if not len(labels) or not 0 < share < 1:  # nothing to tell apart
         net.weights[:] = 0
         net.weights[-1] = 4 * share - 2
         return net
@@ -116,7 +116,8 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text") -> Network:
     """Fit a network to at most ``SAMPLE`` labelled documents of each label, drawn by a hash of the id.
 
-    Rows without id, text or label are left out; repeated ids count once.
+    Rows without id, text or label are left out; repeated ids count once. Without any labelled document all
+    texts score 0.5.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["id"])
     chosen = [known.filter(F.col("label") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE) for y in (0, 1)]
