@@ -8,22 +8,29 @@ from pyspark.sql import functions as F
 from lampkit.llm.tables import stored
 
 
+def _between(ends: DataFrame) -> DataFrame:
+    """Each two different ends once, the smaller first."""
+    return ends.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node in ``links`` (a, b): the smallest node it is connected with, as (node, component).
 
-    Each round gives every node the smallest label among itself and its neighbours, or that label's
-    own label if it is smaller, so labels travel twice as far in each round. Only aggregates with a
-    partial step gather a node's links, so a node may have any number of them.
+    Each round lets every node move to its smallest neighbour's own smallest neighbour, and the links move with their
+    ends. Links whose ends have met disappear and equal ones become one, so a round has far fewer links than the one
+    before. Only aggregates with a partial step gather a node's links, so a node may have any number of them.
     """
-    both = links.select("a", "b").union(links.select("b", "a"))
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                    .select("node", F.least("node", "near").alias("component"), F.lit(True).alias("changed")), "labels")
-    while labels.filter("changed").limit(1).count():
-        labels = labels.drop("changed")
-        near = (both.join(labels.select(F.col("node").alias("b"), "component"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        above = labels.select(F.col("node").alias("near"), F.col("component").alias("above"))
-        labels = stored(labels.join(near, "node").join(above, "near")
-                        .select("node", F.least("component", "above").alias("new"), "component")
-                        .select("node", F.col("new").alias("component"), (F.col("new") < F.col("component")).alias("changed")), "labels")
-    return labels.drop("changed")
+    labels = stored(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node")), "labels")
+    left = stored(_between(links), "component_links")
+    while left.limit(1).count():
+        both = left.union(left.select("b", "a"))
+        near = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("near")), "nearest")
+        moves = stored(near.join(near.select(F.col("node").alias("near"), F.col("near").alias("to")), "near").select("node", "to"), "moves")
+        moved = (left.join(moves.select(F.col("node").alias("a"), F.col("to").alias("from")), "a")
+                 .join(moves.select(F.col("node").alias("b"), "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b")))
+        # A node that others have moved to may have moved on itself.
+        onward = moves.select(F.col("to").alias("a")).distinct().join(moves.select(F.col("node").alias("a"), F.col("to").alias("b")), "a")
+        left = stored(_between(moved.union(onward)), "component_links")
+        labels = stored(labels.join(moves.select(F.col("node").alias("component"), "to"), "component", "left")
+                        .select("node", F.coalesce("to", "component").alias("component")), "labels")
+    return labels

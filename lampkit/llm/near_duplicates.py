@@ -12,8 +12,8 @@ its whole word sequence. Documents are linked when their sets' Jaccard similarit
     common ones, which a passage found in many documents causes, are skipped.
 4.  Under each posting the node whose postings are most common, usually the text that the others were
     copied from, is compared with all others: first by agreeing coordinates, then by the full shingle
-    sets. That connects most of a group of n near copies with n comparisons.
-5.  Postings whose nodes aren't all connected by then join their nodes into clusters. All nodes of a
+    sets. That connects most of a group of n near copies with n comparisons, and settles a posting of two.
+5.  Larger postings whose nodes aren't all connected by then join their nodes into clusters. All nodes of a
     cluster are compared by their full sets, in blocks of limited size spread over tasks, so no link
     between two components is lost. Each block returns one link for each two components it connects.
 """
@@ -34,6 +34,8 @@ WIDTH = 5
 SIMILAR_PERCENT = 75
 COORDINATES = 64
 MIN_AGREEING = 32
+#: Two nodes that agree in fewer coordinates are similar once in ten billion pairs; all others are compared by full sets.
+SURELY_DIFFERENT = 24
 #: Nodes and shingles that a task compares at once.
 BLOCK_NODES = 500
 BLOCK_SHINGLES = 8192
@@ -115,7 +117,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     agreeing = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda t, x: t + x)
     close = (pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("x")), "a")
              .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
-             .filter(agreeing >= MIN_AGREEING).select("a", "b"))
+             .filter(agreeing >= SURELY_DIFFERENT).select("a", "b"))
     common = F.size(F.array_intersect("x", "y"))
     return (close.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -136,9 +138,10 @@ def _components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     links = stored(_linked(stars, nodes, sets), "links")
     components = connected_components(links)
     placed = postings.join(components, "node", "left").select("posting", "node", F.coalesce("component", "node").alias("component"))
-    unsettled = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("a")).filter("low != high")
-    shared = stored(placed.join(unsettled.select("posting", "a"), "posting").select("a", F.col("node").alias("b"), "component").distinct(), "unsettled")
-    clusters = connected_components(shared.select("a", "b"))
+    unsettled = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("a"), F.count("*").alias("n"))
+    shared = stored(placed.join(unsettled.filter("low != high and n > 2").select("posting", "a"), "posting")
+                    .select("a", F.col("node").alias("b"), "component").distinct(), "unsettled")
+    clusters = connected_components(shared.filter("a != b").select("a", "b"))
     more = _links_in_clusters(clusters.withColumnRenamed("component", "cluster").join(shared.select(F.col("b").alias("node"), "component").distinct(), "node"), sets)
     return connected_components(links.union(stored(more, "links")))
 
