@@ -24,18 +24,17 @@ def fault_notifications(readings: DataFrame, dark_above: float = DARK_ABOVE, fau
     Periods are numbered by a running count of daylight readings per device; null ambient
     light neither re-arms nor qualifies.
     """
-    rows = readings.select("device_id", "id", "timestamp", "ambient_light", "gps_valid", "gps_latitude",
-                           "gps_longitude", "lights",
-                           F.when(F.col("ambient_light") <= F.lit(dark_above), 1).otherwise(0).alias("_daylight"))
-    seq = DeviceSequence(rows, carry=["_daylight"], segment_rows=segment_rows)
-    periods = seq.apply(lambda w: {"_period": seq.running_sum("_daylight")})
     ready = (F.col("ambient_light") > F.lit(dark_above)) & F.coalesce(F.col("gps_valid"), F.lit(False))
     lamp_ids = F.array_distinct(F.transform(
         F.filter("lights", lambda l: F.coalesce(l["ir_sensor"] & (l["ldr_value"] > F.lit(fault_above)), F.lit(False))),
         lambda l: l["id"]))
-    candidates = (periods.where(ready)
-                  .select("device_id", "_period", "id", "timestamp", "gps_latitude", "gps_longitude",
-                          F.explode_outer(lamp_ids).alias("light_id"))
+    # Of a lamp list only the ids to report are shuffled by device.
+    rows = readings.select("device_id", "id", "timestamp", "gps_latitude", "gps_longitude", F.when(ready, lamp_ids).alias("_lamps"),
+                           F.when(F.col("ambient_light") <= F.lit(dark_above), 1).otherwise(0).alias("_daylight"))
+    seq = DeviceSequence(rows, carry=["_daylight"], segment_rows=segment_rows)
+    periods = seq.apply(lambda w: {"_period": seq.running_sum("_daylight")})
+    candidates = (periods.select("device_id", "_period", "id", "timestamp", "gps_latitude", "gps_longitude",
+                                 F.explode_outer("_lamps").alias("light_id"))
                   .where(F.col("light_id").isNotNull()))
     first = (candidates.groupBy("device_id", "light_id", "_period")
              .agg(F.min_by(F.struct("id", "timestamp", "gps_latitude", "gps_longitude"),

@@ -26,17 +26,19 @@ def device_activity(readings: DataFrame, as_of: dt.datetime, days: float = 30,
 
     Every report section derives from this small table (at most 24 rows per device).
     """
-    rows = since(readings, as_of, days=days).select("device_id", "id", "timestamp", "active_lights_count", "lights")
+    # Lamp lists are counted before the rows are shuffled by device.
+    has = F.col("lights").isNotNull()
+    seen = F.size(F.filter("lights", lambda l: F.coalesce(l["ir_sensor"], F.lit(False))))
+    rows = since(readings, as_of, days=days).select("device_id", "id", "timestamp", "active_lights_count",
+                                                    F.when(has, seen).otherwise(0).alias("seen"), F.when(has, F.size("lights")).otherwise(0).alias("lamps"))
     seq = DeviceSequence(rows, before=1, segment_rows=segment_rows)
     with_prev = seq.apply(lambda w: {"_prev": F.lag("timestamp", 1).over(w)})
     micros = F.when(F.col("_prev").isNull(), F.lit(energy.FIRST_INTERVAL_MICROS).cast("long")) \
         .otherwise(micros_between("_prev", "timestamp"))
     lit = F.coalesce(F.col("active_lights_count"), F.lit(0)) > 0
-    has = F.col("lights").isNotNull()
-    seen = F.size(F.filter("lights", lambda l: F.coalesce(l["ir_sensor"], F.lit(False))))
     return (with_prev.groupBy("device_id", hour("timestamp").alias("hour"))
-            .agg(F.sum(F.when(has, seen).otherwise(0)).cast("long").alias("detections"),
-                 F.sum(F.when(has, F.size("lights")).otherwise(0)).cast("long").alias("lamp_rows"),
+            .agg(F.sum("seen").cast("long").alias("detections"),
+                 F.sum("lamps").cast("long").alias("lamp_rows"),
                  F.count(F.lit(1)).alias("rows"),
                  F.sum(F.when(lit, F.col("active_lights_count").cast("long") * micros).otherwise(F.lit(0)))
                  .cast("long").alias("lamp_micros")))
