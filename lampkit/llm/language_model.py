@@ -1,39 +1,45 @@
 """Text probabilities from a word-pair model with Katz backoff.
 
-Counts of all words and of all pairs of neighbouring words in the training texts are kept as tables.
-Good-Turing discounts lower the small counts. A pair that was seen takes its own discounted share of its
-first word; what these leave of that word is spread over all other words in proportion to their own
-probabilities, with a weight that makes each word's followers sum to exactly one. A word never seen takes
-what the discounts leave of all words.
-
-Frequent words and pairs, those that make up a fixed share of all tokens, are at most a fixed number at any
-corpus size and are broadcast. All rarer words and pairs, whatever their number, are looked up by joins with
-the tables; as each is rare, no key of these joins is large.
+All words and all pairs of neighbouring words in the training texts are counted. Good-Turing discounts lower
+the small counts. A pair that was seen takes its own discounted share of its first word; what these leave of
+that word is spread over all other words in proportion to their own probabilities, with a weight that makes
+each word's followers sum to exactly one. A word never seen takes what the discounts leave of all words.
+
+Texts are split into words once and kept as numbered tokens, a few million to a block. A block sends each of its
+different pairs once, to the bucket that counts it, and gets back how often all training texts have that pair.
+So a pair reaches its bucket at most once from each block, however often it occurs. Buckets go by the first word;
+a frequent first word has several.
+
+Words that make up a fixed share of all tokens are at most a fixed number at any corpus size and are broadcast.
+All rarer words, whatever their number, are looked up by joins; as each is rare, no key of these joins is large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lampkit.llm.tables import stored
 from lampkit.llm.words import mixed, slices, split_words, sums, word_hashes
 
-#: Least share of all tokens of a word and of a pair that are looked up without a join.
+#: Least share of all tokens of a word that is looked up without a join.
 WORD_SHARE = 2e-6
-PAIR_SHARE = 2e-7
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Counts that a task gathers before it sends them on.
-MOST_GATHERED = 2_000_000
+#: Tokens of a block of texts (one text at least), and of a bucket of pairs.
+BLOCK_TOKENS = 2_000_000
 END = 0  # stands for the end of a text among the words' hashes
 
+ANSWERS = {"row": "bigint", "bucket": "bigint", "counts": "binary", "first": "bigint", "second": "bigint", "own": "bigint", "seen": "array<bigint>", "taken": "double"}
+
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct tokens (the end comes last), all tokens as places in them, bounds of the texts."""
@@ -64,32 +70,18 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
 
 
-def _summed(counts_of: Callable[[pa.Array], tuple[np.ndarray, ...]], names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keys and counts that ``counts_of`` finds in texts, the counts added up within the task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[tuple[np.ndarray, ...]] = []
-
-        def merged() -> tuple[np.ndarray, ...]:
-            *keys, n = (np.concatenate(x) for x in zip(*gathered, strict=True))
-            if not len(n):
-                return *keys, n
-            order = np.argsort(keys[0] if len(keys) == 1 else mixed(keys[0].view(np.uint64)) + keys[1].view(np.uint64))
-            keys = [k[order] for k in keys]
-            firsts = np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0)))
-            return *(k[firsts] for k in keys), np.add.reduceat(n[order], firsts)
+def packed(*columns: np.ndarray) -> bytes:
+    """Whole numbers of equally long columns in few bytes: first all lowest bytes, then all second ones, and so on."""
+    numbers = np.concatenate(columns).astype("<i8")
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-        for batch in batches:
-            for texts in slices(batch.column(0)):
-                gathered.append(counts_of(texts))
-            if sum(len(x[0]) for x in gathered) > 2 * MOST_GATHERED:
-                gathered = [merged()]
-                if len(gathered[0][0]) > MOST_GATHERED:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in gathered[0]], names)
-                    gathered = []
-        if gathered:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names)
 
-    return run
+def unpacked(data: bytes, columns: int = 1) -> np.ndarray:
+    """The columns that ``packed`` was given, as rows of an array."""
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<i8").reshape(columns, n // columns)
 
 
 def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -100,88 +92,198 @@ def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _seen(table: DataFrame) -> dict[int, int]:
-    return {r.n: r["count"] for r in table.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Documents, texts and whether to learn from them, as blocks of about ``most`` numbered tokens."""
+    row, parts, size = TaskContext.get().partitionId() << 33, [], 0
+
+    def block() -> pa.RecordBatch:
+        documents, learned, hashes, tokens, lengths = zip(*parts, strict=True)
+        names, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        starts = np.cumsum([0, *map(len, hashes)])
+        tokens = np.concatenate([places[start + t] for start, t in zip(starts, tokens)])
+        documents = pa.concat_arrays(documents)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([row]), pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents), pa.array([len(tokens)]),
+             *[pa.array([packed(x)], pa.binary()) for x in (names, tokens)], pa.array([packed(np.concatenate(lengths), np.concatenate(learned))], pa.binary())],
+            ["row", "documents", "size", "names", "tokens", "texts"])
+
+    for batch in batches:
+        start = 0
+        for texts in slices(batch.column(1)):
+            hashes, tokens, bounds = text_tokens(texts)
+            parts.append((batch.column(0).slice(start, len(texts)), batch.column(2).slice(start, len(texts)).to_numpy(zero_copy_only=False).astype(np.int64),
+                          hashes, tokens, np.diff(bounds)))
+            start, size = start + len(texts), size + len(tokens)
+            if size >= most:
+                yield block()
+                row, parts, size = row + sum(len(p[0]) for p in parts), [], 0
+    if parts:
+        yield block()
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for names, tokens, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            names, (lengths, learned) = unpacked(names)[0], unpacked(texts, 2)
+            n = np.bincount(unpacked(tokens)[0][np.repeat(learned, lengths) > 0], minlength=len(names))
+            yield pa.RecordBatch.from_arrays([pa.array(names[n > 0]), pa.array(n[n > 0])], ["key", "n"])
+
+
+class BlockPairs:
+    """The tokens of a block, and its different pairs in the order in which buckets get them.
+
+    ``names`` are those of the distinct tokens and of a text's start, ``before`` and ``own`` the places in them of
+    each token's predecessor and of the token itself, ``pair`` the place of both among the pairs.
+    """
+
+    def __init__(self, model: PairModel, names: bytes, tokens: bytes, texts: bytes):
+        hashes, (self.lengths, learned) = unpacked(names)[0], unpacked(texts, 2)
+        self.bounds = np.append(0, np.cumsum(self.lengths))
+        self.learned = np.repeat(learned, self.lengths) > 0
+        place = _places(model.words, hashes)
+        named = np.append(np.where(place >= 0, place + 1, hashes), len(model.own))
+        order = np.argsort(named)
+        self.names, moved = named[order], np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        self.own = moved[unpacked(tokens)[0]]
+        self.before = np.empty_like(self.own)
+        self.before[1:] = self.own[:-1]
+        self.before[self.bounds[:-1]] = moved[-1]
+        pairs, pair = np.unique(self.before * len(named) + self.own, return_inverse=True)
+        first, second = pairs // len(named), pairs % len(named)
+        bucket = model.bucket(self.names, first, second)
+        order = np.argsort(bucket, kind="stable")
+        self.first, self.second, self.bucket = first[order], second[order], bucket[order]
+        moved = np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        self.pair = moved[pair]
 
 
 class PairModel:
-    """Frequent words and pairs with their log probabilities.
+    """Frequent words with their log probabilities, and how pairs are dealt to buckets.
 
-    Tables of pairs name a frequent word by its place from 1 on, the start of a text by the next number, and
-    any other word by its hash.
+    Pairs name a frequent word by its place from 1 on, the start of a text by the next number, and any other
+    word by its hash.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, texts: int, word_factors: np.ndarray):
-        self.words, self.counts, self.total, self.distinct, self.word_factors = words, counts, total, distinct, word_factors
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, texts: int, word_factors: np.ndarray, buckets: int):
+        self.words, self.counts, self.total, self.distinct, self.word_factors, self.buckets = words, counts, total, distinct, word_factors, buckets
         self.own = np.append(counts, texts)  # the last stands for the start of a text
         self.single = np.log10(discounted(counts, word_factors) / (total + 1))
+        self.spread = 1 + 4 * self.own // BLOCK_TOKENS  # buckets of each word's followers
 
-    def add_pairs(self, firsts: pa.Table, pairs: pa.Table, factors: np.ndarray) -> None:
-        """Take the backoff weights of frequent words and the counts of frequent pairs."""
-        self.backoff = np.zeros(len(self.own))
+    def add_pairs(self, firsts: pa.Table, factors: np.ndarray) -> None:
+        """Take the discounts of pairs and the backoff weights of frequent words."""
+        self.factors, self.backoff = factors, np.zeros(len(self.own))
         self.backoff[firsts["first"].to_numpy() - 1] = firsts["backoff"].to_numpy()
-        first, second, n = (pairs[c].to_numpy() for c in ("first", "second", "n"))
-        keys = (first - 1) * len(self.words) + second - 1
-        order = np.argsort(keys)
-        self.pairs, first, second = keys[order], first[order] - 1, second[order] - 1
-        # One occurrence of each first word is set aside, so that something is left for other followers.
-        share = discounted(n[order], factors) / (self.own[first] + 1)
-        self.gain = np.log10(share) - self.backoff[first] - self.single[second]
-
-    def neighbours(self, hashes: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Names of the distinct tokens and of a text's start, and for each token the places of the one before and its own."""
-        place = _places(self.words, hashes)
-        before = np.empty_like(tokens)
-        before[1:] = tokens[:-1]
-        before[bounds[:-1]] = len(hashes)
-        return np.append(np.where(place >= 0, place + 1, hashes), len(self.own)), before, tokens
+
+    def few(self, names: np.ndarray) -> np.ndarray:
+        return (names >= 1) & (names <= len(self.own))
+
+    def bucket(self, names: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Bucket of each pair of places in ``names``; the followers of a frequent word are dealt to several."""
+        few = self.few(names)
+        spread = np.where(few, self.spread[np.where(few, names - 1, 0)], 1).astype(np.uint64)
+        hashes = mixed(names.view(np.uint64))
+        return (mixed(hashes[first] + hashes[second] % spread[first]) % np.uint64(self.buckets)).astype(np.int64)
 
     def frequent(self, name: str) -> Column:
         return F.col(name).between(1, len(self.own))
 
 
+def _answers(**columns: pa.Array) -> pa.Table:
+    """Rows of ``ANSWERS`` in which all other columns are null."""
+    n = len(next(iter(columns.values())))
+    kinds = {"counts": pa.binary(), "seen": pa.list_(pa.int64()), "taken": pa.float64()}
+    return pa.table({c: columns.get(c, pa.nulls(n, kinds.get(c, pa.int64()))) for c in ANSWERS})
+
+
+def count_bucket(model: PairModel, asked: pa.Table) -> pa.Table:
+    """Count the pairs of one bucket over all blocks.
+
+    There are three kinds of rows: for each block, the counts of its pairs in the order in which it sent them; for
+    each first word, its pairs, how many of them have each small count, and the share of all words that its frequent
+    followers have; and all other pairs that were seen.
+    """
+    sent = [unpacked(x.as_py(), 3) for x in asked["pairs"]]
+    first, second, n = np.concatenate(sent, axis=1)
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
+    starts = np.flatnonzero(new)
+    totals = np.add.reduceat(n[order], starts)
+    counts = np.empty_like(n)
+    counts[order] = totals[np.cumsum(new) - 1]
+    back = np.split(counts, np.cumsum([x.shape[1] for x in sent])[:-1])
+    out = [_answers(row=asked["row"], bucket=asked["bucket"], counts=pa.array([packed(x) for x in back], pa.binary()))]
+    first, second, totals = (x[totals > 0] for x in (first[starts], second[starts], totals))
+    if len(first):
+        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
+        few = model.few(second)
+        chance = np.zeros(len(second))
+        chance[few] = 10.0 ** model.single[second[few] - 1]
+        seen = np.stack([np.add.reduceat((totals == r).astype(np.int64), starts) for r in range(1, DISCOUNTED + 2)], axis=1)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1) * seen.shape[1], pa.int32()), pa.array(seen.ravel()))
+        out += [_answers(first=pa.array(first[starts]), own=pa.array(np.add.reduceat(totals, starts)), seen=lists, taken=pa.array(np.add.reduceat(chance, starts))),
+                _answers(first=pa.array(first[~few]), second=pa.array(second[~few]))]
+    return pa.concat_tables(out)
+
+
 def _looked_up(rows: DataFrame, on: str, model: PairModel, frequent: DataFrame, rare: DataFrame) -> DataFrame:
     """Left join on a word's name: frequent words with a broadcast table, all others with a shuffled one."""
     few = model.frequent(on)
     return rows.filter(few).join(F.broadcast(frequent), on, "left").unionByName(rows.filter(~few).join(rare, on, "left"))
 
 
-def train(texts: DataFrame) -> tuple[PairModel, DataFrame, DataFrame, DataFrame, list[float]]:
-    """The model of the column ``text``, and its tables.
+def read_texts(documents: DataFrame) -> DataFrame:
+    """Blocks of tokens of a table with a struct, a text and whether to learn from it."""
+    kinds = T.StructType([T.StructField("row", T.LongType()), T.StructField("documents", T.ArrayType(documents.schema[0].dataType)), T.StructField("size", T.LongType()),
+                          *[T.StructField(c, T.BinaryType()) for c in ("names", "tokens", "texts")]])
+    most = BLOCK_TOKENS
+    return stored(documents.mapInArrow(lambda batches: _blocks(batches, most), kinds), "text_blocks", large=True)
 
-    These are all words (key, n), all pairs (first, second, n), the first words of pairs (first, own, backoff),
-    and the discounts of pairs.
-    """
-    def word_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        hashes, tokens, _ = text_tokens(texts)
-        n = np.bincount(tokens, minlength=len(hashes))
-        return hashes[n > 0], n[n > 0]
 
-    words = stored(texts.mapInArrow(_summed(word_counts, ["key", "n"]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words", large=True)
+def train(blocks: DataFrame) -> tuple[PairModel, DataFrame, DataFrame, DataFrame]:
+    """The model of the blocks' training texts, and its tables.
+
+    These are all words (key, n), the first words of pairs (first, own, backoff), and the blocks' pair counts.
+    """
+    spark = blocks.sparkSession
+    words = stored(blocks.select("names", "tokens", "texts").mapInArrow(_word_counts, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words", large=True)
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct"),
                       F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0)).alias("texts")).first()
     found = words.filter(F.col("n") >= WORD_SHARE * sizes.total).toArrow().sort_by("key")
-    model = PairModel(found["key"].to_numpy(), found["n"].to_numpy(), sizes.total, sizes.distinct, sizes.texts, discounts(_seen(words)))
-    spark = texts.sparkSession
+    seen = {r.n: r["count"] for r in words.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BLOCK_TOKENS
+    model = PairModel(found["key"].to_numpy(), found["n"].to_numpy(), sizes.total, sizes.distinct, sizes.texts, discounts(seen), buckets)
     shared = spark.sparkContext.broadcast(model)
 
-    def pair_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        hashes, tokens, bounds = text_tokens(texts)
-        names, before, own = shared.value.neighbours(hashes, tokens, bounds)
-        pairs, n = np.unique(before * len(hashes) + own, return_counts=True)
-        return names[pairs // len(hashes)], names[pairs % len(hashes)], n
-
-    pairs = stored(texts.mapInArrow(_summed(pair_counts, ["first", "second", "n"]), "first bigint, second bigint, n bigint")
-                   .groupBy("first", "second").agg(F.sum("n").alias("n")), "word_pairs", large=True)
-    factors = discounts(_seen(pairs))
-    n, listed = F.col("n"), [float(x) for x in factors]
-    followers = _looked_up(pairs, "second", model, *_chances(spark, model, words, "second"))
-    left = 1 - F.col("held") / (F.col("own") + 1)
-    firsts = stored(followers.groupBy("first").agg(F.sum("n").alias("own"), F.sum(n * _factor(n, listed)).alias("held"), F.sum("chance").alias("taken"))
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, *block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                b = BlockPairs(shared.value, *block)
+                n = np.bincount(b.pair[b.learned], minlength=len(b.first))
+                starts = np.flatnonzero(np.append(True, b.bucket[1:] != b.bucket[:-1]))
+                sent = [packed(b.names[b.first[i:j]], b.names[b.second[i:j]], n[i:j]) for i, j in zip(starts, [*starts[1:], len(n)])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), row)), pa.array(b.bucket[starts]), pa.array(sent, pa.binary())], ["row", "bucket", "pairs"])
+
+    def counted(sent: pa.Table) -> pa.Table:
+        return count_bucket(shared.value, sent)
+
+    answers = stored(blocks.select("row", "names", "tokens", "texts").mapInArrow(asked, "row bigint, bucket bigint, pairs binary")
+                     .groupBy("bucket").applyInArrow(counted, ", ".join(f"{c} {kind}" for c, kind in ANSWERS.items())), "pair_counts", large=True)
+    own = answers.filter("own is not null")
+    few = own.agg(*[F.sum(F.col("seen")[r]).alias(f"n{r}") for r in range(DISCOUNTED + 1)]).first()
+    factors = discounts({r + 1: n or 0 for r, n in enumerate(few)})
+    held = F.col("own") - sum(F.col("seen")[r - 1] * float(r * (1 - factors[r])) for r in range(1, DISCOUNTED + 1))
+    rare = answers.filter("second is not null").select("first", "second").join(_chances(spark, model, words, "second")[1], "second")
+    left = 1 - F.col("held") / (F.col("own") + 1)  # one occurrence of each first word is set aside, so that something is left for other followers
+    firsts = stored(own.select("first", "own", held.alias("held"), "taken")
+                    .unionByName(rare.select("first", F.lit(0).alias("own"), F.lit(0.0).alias("held"), F.col("chance").alias("taken")))
+                    .groupBy("first").agg(*[F.sum(c).alias(c) for c in ("own", "held", "taken")])
                     .select("first", "own", F.log10(left / (1 - F.col("taken"))).alias("backoff")), "first_words", large=True)
-    frequent = pairs.filter(model.frequent("first") & model.frequent("second") & (n >= PAIR_SHARE * sizes.total))
-    model.add_pairs(firsts.filter(model.frequent("first")).toArrow(), frequent.toArrow(), factors)
-    return model, words, pairs, firsts, listed
+    model.add_pairs(firsts.filter(model.frequent("first")).toArrow(), factors)
+    return model, words, firsts, answers.filter("counts is not null").select("row", "bucket", "counts")
 
 
 def _chances(spark: SparkSession, model: PairModel, words: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -192,6 +294,38 @@ def _chances(spark: SparkSession, model: PairModel, words: DataFrame, name: str)
         F.col("key").alias(name), (n * _factor(n, [float(x) for x in model.word_factors]) / F.lit(model.total + 1.0)).alias("chance"))
 
 
+def score_block(m: PairModel, rows: pa.Table) -> pa.Table:
+    """Score the texts of one block, given with the counts of its pairs, as far as frequent words go.
+
+    Rare words, and pairs with one that were never seen, are listed for each text.
+    """
+    at = pc.index(pc.is_valid(rows["size"]), True).as_py()
+    b = BlockPairs(m, *(rows[c][at].as_py() for c in ("names", "tokens", "texts")))
+    answers = rows.filter(pc.is_valid(rows["counts"])).sort_by("bucket")
+    n = np.concatenate([unpacked(x.as_py())[0] for x in answers["counts"]])
+    few = m.few(b.names)
+    place = np.where(few, b.names - 1, 0)
+    word = few & (b.names < len(m.own))
+    base, single = np.zeros(len(few)), np.zeros(len(few))
+    base[word] = np.log10((m.counts[place[word]] + 0.1) / (m.total + 0.1 * (m.distinct + 1)))
+    single[word] = m.single[place[word]]
+    divisor = np.where(few, np.log10(m.own[place] + 1), 0)  # that of a rare word comes with its count
+    both = few[b.first] & few[b.second]
+    pair = np.where(both, divisor[b.first] + m.backoff[place[b.first]] + single[b.second], 0)
+    pair[n > 0] = np.log10(discounted(n[n > 0], m.factors))
+    score = pair[b.pair] - divisor[b.before]
+
+    def listed(at: np.ndarray, items: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, b.bounds), pa.int32()), items)
+
+    rare, missed = np.flatnonzero(~few[b.own]), np.flatnonzero(((n == 0) & ~both)[b.pair])
+    names = [pa.array(b.names[x[missed]]) for x in (b.before, b.own)]
+    return pa.table({
+        "_document": rows["documents"].combine_chunks().slice(at, 1).flatten(), "_row": rows["row"][0].as_py() + np.arange(len(b.lengths)), "n_tokens": b.lengths,
+        "n_known": sums(few[b.own].astype(np.int64), b.bounds), "base": sums(base[b.own], b.bounds), "score": sums(score, b.bounds),
+        "rare": listed(rare, pa.array(b.names[b.own[rare]])), "missed": listed(missed, pa.StructArray.from_arrays(names, ["first", "second"]))})
+
+
 def score_documents(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to each document.
 
@@ -199,56 +333,28 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text") -> DataF
     probability; ``base_score`` the one by single words with 0.1 added to each count. A null text is an
     empty one, which has its end as only token. Other columns stay; those with the added names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    model, words, pairs, firsts, pair_factors = train(docs.filter(learn).select(F.coalesce(F.col(text), F.lit("")).alias("text")))
+    own = [c for c in docs.columns if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score", text)]
+    blocks = read_texts(docs.select(F.struct(F.lit(0).alias("_"), *own).alias("_document"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learned")))
+    model, words, firsts, counts = train(blocks)
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     total, factors = model.total, [float(x) for x in model.word_factors]
-    spread = total + 0.1 * (model.distinct + 1)
     unseen = words.select(F.sum(F.col("n") * (1 - _factor(F.col("n"), factors)))).first()[0] or 0.0
 
-    def score_frequent(texts: pa.Array) -> pa.Array:
-        m, parts = shared.value, []
-        for part in list(slices(texts)) or [texts]:
-            hashes, tokens, bounds = text_tokens(part)
-            names, before, own = m.neighbours(hashes, tokens, bounds)
-            few = (names >= 1) & (names <= len(m.own))
-            place = np.where(few, names - 1, 0)
-            base = np.zeros(len(names))
-            base[:-1][few[:-1]] = np.log10((m.counts[place[:-1][few[:-1]]] + 0.1) / spread)
-            # Until a pair is looked up, it has its first word's count as divisor.
-            score = np.where(few, -np.log10(m.own[place] + 1), 0)[before]
-            both = np.flatnonzero(few[before] & few[own])
-            hit = _places(m.pairs, place[before[both]] * len(m.words) + place[own[both]])
-            both, hit = both[hit >= 0], hit[hit >= 0]
-            score[both] = m.backoff[place[before[both]]] + m.single[place[own[both]]] + m.gain[hit]
-            open_ = np.ones(len(tokens), bool)
-            open_[both] = False
-            at = np.flatnonzero(open_)
-            columns = [np.diff(bounds), sums(few[own].astype(np.int64), bounds), sums(base[own], bounds), sums(score, bounds)]
-            rest = pa.StructArray.from_arrays([pa.array(names[before[at]]), pa.array(names[own[at]])], ["first", "second"])
-            parts.append(pa.StructArray.from_arrays(
-                [*map(pa.array, columns), pa.ListArray.from_arrays(np.searchsorted(at, bounds).astype(np.int32), rest)],
-                ["n_tokens", "n_known", "base", "score", "pairs"]))
-        return pa.concat_arrays(parts)
-
-    score = F.arrow_udf(score_frequent, "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,pairs:array<struct<first:bigint,second:bigint>>>").asNondeterministic()
-    own = [c for c in kept if c != text]
-    scored = stored(docs.select(F.struct(F.lit(0).alias("_"), *own).alias("_document"), score(F.col(text)).alias("s"))
-                    .select("_document", "s.*", F.monotonically_increasing_id().alias("_row")), "frequent_scores", large=True)
+    def scored_block(rows: pa.Table) -> pa.Table:
+        return score_block(shared.value, rows)
+
+    kinds = T.DataType.fromDDL("_row bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>, missed array<struct<first:bigint,second:bigint>>")
+    scored = stored(blocks.unionByName(counts, allowMissingColumns=True).groupBy("row")
+                    .applyInArrow(scored_block, T.StructType([T.StructField("_document", blocks.schema["documents"].dataType.elementType), *kinds])), "frequent_scores", large=True)
     n, none = F.col("n"), F.lit(0.0)
-    rest = scored.select("_row", F.inline("pairs"))
-    # Of pairs that were seen, only the count is needed from here on.
-    found = stored(rest.join(pairs, ["first", "second"], "left").select(
-        "_row", "n", *[F.when(n.isNull(), F.col(c)).alias(c) for c in ("first", "second")]), "pair_scores", large=True)
-    missed = found.filter(n.isNull()).drop("n")
+    missed = scored.select("_row", F.inline("missed"))
     weights = firsts.select("first", (F.log10(F.col("own") + 1) + F.col("backoff")).alias("weight"))
-    rare = rest.filter(~model.frequent("second")).select("_row", F.col("second").alias("key")).join(words, "key", "left")
+    rare = scored.select("_row", F.explode("rare").alias("key")).join(words, "key", "left")
     count = F.coalesce("n", F.lit(0))
-    divisor = F.when(F.col("key") == END, none).otherwise(F.log10(count + 1))  # nothing follows the end
     parts = [
-        found.filter(n.isNotNull()).select("_row", F.lit(0).alias("known"), none.alias("base"), F.log10(n * _factor(n, pair_factors)).alias("score")),
-        rare.select("_row", n.isNotNull().cast("int").alias("known"), F.log10((count + 0.1) / F.lit(spread)).alias("base"), (-divisor).alias("score")),
+        rare.select("_row", n.isNotNull().cast("int").alias("known"), F.log10((count + 0.1) / F.lit(total + 0.1 * (model.distinct + 1))).alias("base"),
+                    F.when(F.col("key") == END, none).otherwise(-F.log10(count + 1)).alias("score")),  # nothing follows the end
         _looked_up(missed.select("_row", "first"), "first", model, weights.filter(model.frequent("first")), weights)
         .select("_row", F.lit(0).alias("known"), none.alias("base"), F.coalesce("weight", none).alias("score")),
         _looked_up(missed.select("_row", "second"), "second", model, *_chances(spark, model, words, "second"))
@@ -256,7 +362,7 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text") -> DataF
     ]
     more = reduce(DataFrame.unionByName, parts).groupBy("_row").agg(
         F.sum("known").alias("more"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
-    return scored.drop("pairs").join(more, "_row", "left").select(
+    return scored.drop("rare", "missed").join(more, "_row", "left").select(
         *[F.col("_document")[c].alias(c) for c in own], "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
         (F.col("score") + F.coalesce("rare_score", none)).alias("score"))
