@@ -5,7 +5,7 @@ the small counts. A pair that was seen takes its own discounted share of its fir
 that word is spread over all other words in proportion to their own probabilities, with a weight that makes
 each word's followers sum to exactly one. A word never seen takes what the discounts leave of all words.
 
-Texts are split into words once and kept as numbered tokens, a few million to a block. A block sends each of its
+Texts are split into words once and kept as numbered tokens, about a million to a block. A block sends each of its
 different pairs once, to the bucket that counts it, and gets back how often all training texts have that pair.
 So a pair reaches its bucket at most once from each block, however often it occurs. Buckets go by the first word;
 a frequent first word has several.
@@ -35,7 +35,7 @@ WORD_SHARE = 2e-6
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Tokens of a block of texts (one text at least), and of a bucket of pairs.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 END = 0  # stands for the end of a text among the words' hashes
 
 ANSWERS = {"row": "bigint", "bucket": "bigint", "counts": "binary", "first": "bigint", "second": "bigint", "own": "bigint", "seen": "array<bigint>", "taken": "double"}
