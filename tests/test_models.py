@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampkit.models import failure, isolation_forest, split
@@ -46,6 +47,30 @@ def test_isolation_forest_small_input(spark):
     assert scored.count() == 40
 
 
+def test_forest_grown_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(failure, "MANY_ROWS", 100)
+    monkeypatch.setattr(failure, "TREES_AT_ONCE", 5)
+    df = spark.createDataFrame([(i, [float(i % 10), float(i % 7)], int((i % 10 > 6) != (i % 13 == 0))) for i in range(400)],
+                               "reading_id long, features array<double>, label int")
+    model = failure.train(df, ["a", "b"], trees=20, max_depth=4)
+    assert [f.getNumTrees for f in model.forests] == [5] * 4
+    assert len({f.toDebugString.split("\n", 1)[1] for f in model.forests}) == 4  # no part repeats another
+    assert failure.evaluate(df, model)["accuracy"] > 0.85
+    model.save(spark, os.path.join(scratch, "model"))
+    loaded = failure.FailureModel.load(spark, os.path.join(scratch, "model"))
+    scores = [sorted(failure.predict(df, m).select("reading_id", "failure_probability").collect()) for m in (model, loaded)]
+    assert scores[0] == scores[1]
+
+
+def test_training_caches_no_vectors(spark, small, monkeypatch):
+    """Training sets outgrow the memory: features are stored once, a column each, and no pass caches them as vectors."""
+    cached = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    jobs.train_failure_model(spark, small, min_readings=5)
+    assert not [c for c in cached if "features" in c and "tree" not in c]
+
+
 def test_failure_model_learns_planted_signal(spark, scratch):
     rng = np.random.default_rng(3)
     rows = []
