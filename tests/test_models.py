@@ -3,6 +3,7 @@ and a stored model scores exactly as before."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -47,6 +48,13 @@ def test_isolation_forest_small_input(spark):
     assert scored.count() == 40
 
 
+def test_threshold_is_the_exact_value_at_its_rank(spark):
+    values = [-(((i * 7919) % 1000) / 1000.0) ** 9 for i in range(1000)] + [-0.5] * 30 + [-1e-300, -2e-300]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+    for share in (0.0, 0.1, 0.5, 0.999, 1.0):
+        assert isolation_forest.value_at_share(df, "x", share) == sorted(values)[max(1, math.ceil(share * len(values))) - 1]
+
+
 def test_forest_grown_in_parts(spark, scratch, monkeypatch):
     monkeypatch.setattr(failure, "MANY_ROWS", 100)
     monkeypatch.setattr(failure, "TREES_AT_ONCE", 5)
@@ -68,6 +76,7 @@ def test_training_caches_no_vectors(spark, small, monkeypatch):
     persist = DataFrame.persist
     monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
     jobs.train_failure_model(spark, small, min_readings=5)
+    jobs.train_anomaly_model(spark, small, min_readings=5)
     assert not [c for c in cached if "features" in c and "tree" not in c]
 
 
