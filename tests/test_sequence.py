@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lampkit.operators.sequence import DeviceSequence, plain_window
+from lampkit.operators.sequence import DeviceSequence, plain_window, rows_per_segment
 from lampkit.plans import jobs
 
 from .oracle import assert_same, duck
@@ -74,3 +74,8 @@ def test_jobs_with_forced_split_match_sql(spark, small):
             assert_same(getattr(jobs, name)(spark, small), con, reference_sql(name))
     finally:
         spark.conf.unset("lampkit.sequence.rowsPerSegment")
+
+
+def test_a_segment_of_readings_fits_a_task(spark):
+    """A reading with its lamps takes about 600 bytes in a sort; a busy controller's segment must stay far below a task's memory."""
+    assert rows_per_segment(spark.range(1)) * 600 <= 500e6
