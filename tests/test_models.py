@@ -70,6 +70,19 @@ def test_forest_grown_in_parts(spark, scratch, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_large_training_sets_are_not_shuffled(spark, scratch, monkeypatch):
+    """Each reading of the rows by a forest would shuffle all vectors again."""
+    monkeypatch.setattr(failure, "MANY_ROWS", 100)
+    spark.range(400).select(F.array((F.col("id") % 10).cast("double")).alias("features"), (F.col("id") % 10 > 6).cast("int").alias("label")
+                            ).write.parquet(f"{scratch}/rows")
+    rows, shuffled = spark.read.parquet(f"{scratch}/rows"), []
+    repartition = type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda df, *by: shuffled.append(df.columns) or repartition(df, *by))
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    assert failure.evaluate(rows, failure.train(rows, ["a"], trees=4, max_depth=3))["accuracy"] == 1.0
+    assert not shuffled and spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+
+
 def test_training_caches_no_vectors(spark, small, monkeypatch):
     """Training sets outgrow the memory: features are stored once, a column each, and no pass caches them as vectors."""
     cached = []
