@@ -82,7 +82,8 @@ def run_fleet_view(spark: SparkSession, readings_source: str, out: str, checkpoi
     hours = BatchLog(spark, f"{out}/hours", ["device_id", "hour"], _merged, compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumnRenamed("id", "reading_id").persist()
+        # Neither log needs the lamps, which take most of a reading's room.
+        batch = batch.withColumnRenamed("id", "reading_id").select("device_id", *VIEW_COLUMNS).persist()
         newest.add(newest_by_device(batch), batch_id)
         hours.add(hourly_sums(batch), batch_id)
         batch.unpersist()

@@ -19,6 +19,7 @@ from lampkit.models.scoring import score_rows
 from lampkit.operators.features import FEATURE_COLUMNS, feature_matrix
 from lampkit.oracle import reference_sql
 from lampkit.streaming import alerts as stream_alerts
+from lampkit.plans import jobs
 from lampkit.streaming import fleet_view, ingest, notifications, scoring
 from lampkit.sources.tables import read_table
 
@@ -191,3 +192,11 @@ def test_scoring_opens_only_the_days_it_needs(spark):
     assert found == {2, 3, 4, 5}  # the nine readings before the 4th lie on the 2nd and 3rd, the nine after it on the 5th
     first = days.where(F.dayofmonth("day") == 1)
     assert {r.day.day for r in scoring.needed_days(days, first).collect()} == set(range(1, 9))
+
+
+def test_fleet_view_keeps_no_lamps_in_memory(spark, small, monkeypatch):
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    jobs.live_fleet_view(spark, small)
+    assert kept and not [c for c in kept if "lights" in c]
