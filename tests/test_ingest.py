@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -119,6 +120,7 @@ def test_training_csv_round_trip_and_text_lamps(spark, small, scratch):
     data = training_csv.training_dataset(read_table(spark, small, "readings"), dt.datetime(2025, 5, 31), 30, 20)
     path = f"{scratch}/csv"
     assert training_csv.export_training_csv(data, path)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(path) if f.startswith("part-"))
     back = training_csv.read_training_csv(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, data.collect()))
     assert not training_csv.export_training_csv(data.limit(0), f"{scratch}/empty")
