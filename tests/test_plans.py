@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import re
 
+from lampkit.operators.quality import duplicate_messages
 from lampkit.plans import jobs
 
+from .fixtures import golden_rows, readings_df
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -44,3 +47,13 @@ def test_scoring_evaluates_each_model_once(spark):
     scored = isolation_forest.detect(rows, model)
     plan = _plan(prediction_rows(scored))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_copies_are_grouped_after_the_shuffle(spark):
+    """No task groups whole readings of a large file before they are dealt out."""
+    rows = golden_rows()
+    again = [(r[0] + 100, *r[1:]) for r in rows[:2]]
+    copies = duplicate_messages(readings_df(spark, rows + again))
+    plan = _plan(copies)
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert {(r.first_id, r.copies, r.last_id) for r in copies.collect()} == {(1, 2, 101), (2, 2, 102)}
