@@ -6,9 +6,10 @@ from __future__ import annotations
 import re
 
 from lampkit.operators.quality import duplicate_messages
+from lampkit.operators.readings import latest_readings
 from lampkit.plans import jobs
 
-from .fixtures import golden_rows, readings_df
+from .fixtures import golden_rows, reading, readings_df
 
 
 def _plan(df) -> str:
@@ -49,6 +50,15 @@ def test_scoring_evaluates_each_model_once(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_newest_readings_are_picked_before_they_are_sorted(spark):
+    """Only the readings of each device's newest time, found without the lamps, reach the sort of whole readings."""
+    rows = readings_df(spark, [*golden_rows(), reading(8, "dev-2", None, 10, None), reading(9, "dev-2", None, 20, None)])
+    newest = latest_readings(rows)
+    plan = _plan(newest)
+    assert plan.rindex("SortAggregate") < plan.index("BroadcastHashJoin")
+    assert {(r.device_id, r.id) for r in newest.collect()} == {("dev-1", 7), ("dev-2", 9)}
+
+
 def test_copies_are_grouped_after_the_shuffle(spark):
     """No task groups whole readings of a large file before they are dealt out."""
     rows = golden_rows()
