@@ -54,5 +54,8 @@ def add_readings(readings: DataFrame, path: str) -> DataFrame:
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    new.dropDuplicates(["id"]).select(*STORE_SCHEMA.fieldNames()).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
+    # Ids alone tell whether any repeats. Whole readings are shuffled for that only if one does.
+    if not new.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).isEmpty():
+        new = new.dropDuplicates(["id"])
+    new.select(*STORE_SCHEMA.fieldNames()).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
     return read_store(spark, path)

@@ -12,7 +12,7 @@ from lampkit.plans import jobs
 from lampkit.sources import readings_store
 from lampkit.sources.tables import read_table
 
-from .fixtures import D, lamp, reading, readings_df
+from .fixtures import D, golden_rows, lamp, reading, readings_df
 from .oracle import assert_same, duck
 
 AS_OF = dt.datetime(2025, 5, 31)
@@ -60,3 +60,11 @@ def test_ingest_feeds_the_store(spark, small, scratch):
         stored = jobs.ingest_telemetry(spark, small, f"{scratch}/telemetry", by_date=path)
     ids = [r.id for r in readings_store.read_store(spark, path).select("id").collect()]
     assert sorted(ids) == sorted(r[0] for r in stored.select("source_msg_id").collect())
+
+
+def test_whole_readings_are_compared_only_if_an_id_repeats(spark, scratch, monkeypatch):
+    rows = readings_df(spark, golden_rows())
+    compared, drop = [], type(rows).dropDuplicates
+    monkeypatch.setattr(type(rows), "dropDuplicates", lambda df, *by: compared.append(df.columns) or drop(df, *by))
+    assert readings_store.add_readings(rows, f"{scratch}/once").count() == 7 and not compared
+    assert readings_store.add_readings(rows.union(rows), f"{scratch}/twice").count() == 7 and compared
