@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+from collections.abc import Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +29,12 @@ from lampkit.llm.words import text_column
 
 #: The public pattern that byte-level vocabularies of this kind split texts with.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded words and looked-up arcs that a Python worker remembers.
-MOST_WORDS = 400_000
+#: Memory for the encoded words that a Python worker remembers, and how much a word's entry takes beside word and ids.
+WORD_BYTES, ENTRY_BYTES = 32 << 20, 60
+#: Looked-up arcs that a Python worker remembers.
+MOST_ARCS = 200_000
+#: Documents decoded at once.
+DECODED_ROWS = 500
 _NEVER = 1 << 60
 _START = -1
 
@@ -41,26 +47,42 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class _Words(dict):
-    """Encoded words as packed ids; an unknown word is encoded and remembered."""
+    """Encoded words as packed ids; an unknown word is encoded and remembered, in at most ``WORD_BYTES`` of memory."""
 
     def __init__(self, encode):
         self.encode = encode
+        self.held = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
+        ids = np.array(self.encode(word.encode()), np.int32).tobytes()
+        size = sys.getsizeof(word) + sys.getsizeof(ids) + ENTRY_BYTES
+        if self.held + size > WORD_BYTES:
             self.clear()
-        self[word] = ids = np.array(self.encode(word.encode()), np.int32).tobytes()
+            self.held = 0
+        if size <= WORD_BYTES:
+            self[word] = ids
+            self.held += size
         return ids
 
 
+def _labels(vocabulary: dict[str, int], special: dict[str, int]) -> dict[int, bytes]:
+    """The bytes that each token stands for."""
+    byte = _byte_of_letter()
+    labels = {i: bytes(byte[c] for c in t) for t, i in vocabulary.items() if t not in special}
+    return labels | {i: t.encode() for t, i in special.items()}
+
+
+def joined(labels: Mapping[int, bytes], ids: list[int]) -> str:
+    """The text of token ids: their labels one after the other."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class MergeAutomaton:
     """The automaton of one vocabulary: ``vocabulary`` by written token, ``merges`` in order of rank."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
-        byte = _byte_of_letter()
         self.special = special
-        self.labels = {i: bytes(byte[c] for c in t) for t, i in vocabulary.items() if t not in special}
-        self.labels |= {i: t.encode() for t, i in special.items()}
+        self.labels = _labels(vocabulary, special)
         self.ids = {self.labels[i]: i for t, i in vocabulary.items() if t not in special}
         self.longest = max(map(len, self.ids), default=1)
         self.rank: dict[tuple[int, int], int] = {}
@@ -101,7 +123,7 @@ class MergeAutomaton:
                         break
                     arc = self.arcs.get((state, token))
                     if arc is None:
-                        if len(self.arcs) >= MOST_WORDS:
+                        if len(self.arcs) >= MOST_ARCS:
                             self.arcs.clear()
                         arc = self.arcs[state, token] = self._open(state, token)
                     if arc:
@@ -131,14 +153,25 @@ class MergeAutomaton:
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs, one after the other."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        return joined(self.labels, ids)
+
+
+def _vocabulary_file(path: str) -> dict:
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
+@lru_cache(maxsize=2)
+def load_labels(path: str) -> dict[int, bytes]:
+    """The tokens' labels in a vocabulary file, all that decoding needs."""
+    content = _vocabulary_file(path)
+    return _labels(content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]})
 
 
 @lru_cache(maxsize=2)
 def load_automaton(path: str) -> MergeAutomaton:
     """Compile a vocabulary file of the ``tokenizers`` library."""
-    with open(path, encoding="utf-8") as f:
-        content = json.load(f)
+    content = _vocabulary_file(path)
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
     return MergeAutomaton(content["model"]["vocab"], merges, {t["content"]: t["id"] for t in content["added_tokens"]})
 
@@ -165,8 +198,12 @@ def decoded(ids: Column, vocabulary: str | None = None) -> Column:
     path = vocabulary or default_vocabulary()
 
     def decode(lists: pa.Array) -> pa.Array:
-        automaton = load_automaton(path)
-        return pa.array([None if x is None else automaton.decode(x.values.to_numpy(zero_copy_only=False).tolist()) for x in lists], pa.string())
+        labels = load_labels(path)
+
+        def texts(part: pa.Array) -> pa.Array:
+            return pa.array([None if x.values is None else joined(labels, x.values.to_numpy(zero_copy_only=False).tolist()) for x in part], pa.string())
+
+        return pa.concat_arrays([texts(lists.slice(i, DECODED_ROWS)) for i in range(0, len(lists), DECODED_ROWS)] or [texts(lists)])
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 
