@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from lampkit.operators.features import build_features
 from lampkit.operators.quality import duplicate_messages
 from lampkit.operators.readings import latest_readings
 from lampkit.plans import jobs
@@ -30,6 +31,18 @@ def test_feature_windows_share_one_shuffle(spark, small):
     assert "PythonUDF" not in plan
 
 
+def test_feature_columns_fit_the_compiler(spark, capsys):
+    """The JVM runs methods above 8,000 bytes interpreted, also those that Spark writes for a wide projection."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after it has run
+    try:
+        build_features(readings_df(spark, golden_rows())).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_latest_readings_aggregates_partially(spark, small):
     plan = _plan(jobs.latest_readings(spark, small))
     assert "Window" not in plan
